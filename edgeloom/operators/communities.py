@@ -38,8 +38,9 @@ def vertex_labels(edges: DataFrame, assignment: DataFrame) -> DataFrame:
 
     Rows of ``assignment`` for vertices outside the graph are ignored.
     """
+    own = F.col("id").cast(assignment.schema["community"].dataType)
     return graph_vertices(edges).join(assignment, "id", "left").select(
-        "id", F.coalesce(F.col("community"), F.col("id")).alias("community")
+        "id", F.coalesce(F.col("community"), own).alias("community")
     )
 
 
@@ -64,8 +65,9 @@ def relabel_communities(labels: DataFrame, new_labels: DataFrame) -> DataFrame:
 def community_totals(edges: DataFrame, labels: DataFrame, weight: str = "weight") -> DataFrame:
     """Every graph vertex with its community, strength and community total."""
     deg = weighted_degree(edges, weight)
+    own = F.col("id").cast(labels.schema["community"].dataType)
     lab = deg.join(labels, "id", "left").select(
-        "id", F.coalesce("community", "id").alias("community"), "degree"
+        "id", F.coalesce(F.col("community"), own).alias("community"), "degree"
     )
     tot = lab.groupBy("community").agg(F.sum("degree").alias("total"))
     return lab.join(tot, "community").select("id", "community", "degree", "total")
@@ -273,12 +275,13 @@ def membership_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 def _label_rows(edges: DataFrame, labels: DataFrame, weight: str) -> DataFrame:
     """Edge rows with ``c_src`` and ``c_dst``; unlabelled ends are their own community."""
     lab = labels.select("id", "community")
+    kind = labels.schema["community"].dataType
     return (
         edges.join(lab.select(F.col("id").alias("src"), F.col("community").alias("c_src")), "src", "left")
         .join(lab.select(F.col("id").alias("dst"), F.col("community").alias("c_dst")), "dst", "left")
         .select(
-            F.coalesce("c_src", "src").alias("c_src"),
-            F.coalesce("c_dst", "dst").alias("c_dst"),
+            F.coalesce(F.col("c_src"), F.col("src").cast(kind)).alias("c_src"),
+            F.coalesce(F.col("c_dst"), F.col("dst").cast(kind)).alias("c_dst"),
             F.col(weight).alias("w"),
         )
     )

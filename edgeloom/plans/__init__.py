@@ -1,0 +1 @@
+"""Table-level reports, community detection runs and file-to-file jobs."""

@@ -27,13 +27,15 @@ def _blank_to_null(col: Column) -> Column:
 
 def parse_joined(text: Column) -> Column:
     """A join date from ``YYYY-MM-DD``, ``DD/MM/YYYY`` or ``YYYY-MM-DDTHH:MM:SSZ``."""
+    # The UTC calendar day of an instant, whatever the session time zone.
+    instant = F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
+    utc_day = F.date_from_unix_date(
+        F.floor(F.unix_micros(instant) / F.lit(86_400_000_000)).cast("int")
+    )
     return (
-        F.when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
-        .when(text.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(text, F.lit("dd/MM/yyyy")))
-        .when(
-            text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"),
-            F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssX"))),
-        )
+        F.when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+        .when(text.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(text, "dd/MM/yyyy"))
+        .when(text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"), utc_day)
     )
 
 

@@ -1,0 +1,25 @@
+"""Structured Streaming jobs: edge-list ingest and incremental interaction tables."""
+
+from edgeloom.streaming.ingest import (
+    compact,
+    daily_strength_table,
+    edge_table,
+    quarantine_table,
+    run_to_completion,
+    start_daily_strength,
+    start_edge_ingest,
+    start_weight_merge,
+    weight_table,
+)
+
+__all__ = [
+    "compact",
+    "daily_strength_table",
+    "edge_table",
+    "quarantine_table",
+    "run_to_completion",
+    "start_daily_strength",
+    "start_edge_ingest",
+    "start_weight_merge",
+    "weight_table",
+]
