@@ -86,6 +86,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+def materialize_counting(df: DataFrame, condition, name: str = "stage") -> tuple[DataFrame, int]:
+    """``materialize`` that also counts the rows meeting ``condition`` in the same job."""
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    obs = Observation(f"{name}-count")
+    out = materialize(df.observe(obs, F.count_if(condition).alias("n")), name)
+    return out, int(obs.get["n"] or 0)
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` to a fresh Parquet folder under the checkpoint folder and read it back.
 
