@@ -10,9 +10,9 @@ the out-lists of ``u`` and ``v``. Nothing ever holds a hub's whole
 neighbourhood, and no pairs are emitted within a vertex's neighbourhood.
 
 The joins that attach a per-vertex value to links are equi-joins on the
-vertex id, where a hub's key can carry a large share of the rows; adaptive
-execution's skew-join handling splits such partitions (the per-vertex side
-holds one row per key).
+vertex id, where a hub's key can carry a large share of the rows. They go
+through ``skew.split_join``: the few heavy vertices join by a broadcast of
+bounded size, all others by a shuffle join.
 """
 
 from __future__ import annotations
@@ -22,11 +22,9 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions.pairs import both_ends
 from edgeloom.operators.graph import neighbors, simple_pairs
+from edgeloom.operators.skew import DEFAULT_MAX_KEYS, heavy_keys, split_join
 from edgeloom.session import materialize, release
 
-_ORDER_KEY = "_deg"
-
-
 def link_degrees(pairs: DataFrame) -> DataFrame:
     """``id, degree`` over the simple links ``pairs`` (``src < dst``)."""
     return (
@@ -36,31 +34,55 @@ def link_degrees(pairs: DataFrame) -> DataFrame:
     )
 
 
-def oriented_links(pairs: DataFrame) -> DataFrame:
+def oriented_links(pairs: DataFrame, max_heavy: int = DEFAULT_MAX_KEYS) -> DataFrame:
     """Each link as ``u -> v`` with ``(degree(u), u) < (degree(v), v)``."""
+    return _orient(pairs, max_heavy)[0]
+
+
+def _orient(pairs: DataFrame, max_heavy: int) -> tuple[DataFrame, DataFrame]:
+    """Oriented links and the heavy vertices (degree >= 2m / ``max_heavy``)."""
     deg = link_degrees(pairs)
-    p = pairs.join(
-        deg.select(F.col("id").alias("src"), F.col("degree").alias("d_src")), "src"
-    ).join(deg.select(F.col("id").alias("dst"), F.col("degree").alias("d_dst")), "dst")
+    heavy = heavy_keys(deg, "id", "degree", max_heavy)
+    p = split_join(
+        pairs,
+        deg.select(F.col("id").alias("src"), F.col("degree").alias("d_src")),
+        "src",
+        heavy.select(F.col("id").alias("src")),
+    )
+    p = split_join(
+        p,
+        deg.select(F.col("id").alias("dst"), F.col("degree").alias("d_dst")),
+        "dst",
+        heavy.select(F.col("id").alias("dst")),
+    )
     src_first = (F.col("d_src") < F.col("d_dst")) | (
         (F.col("d_src") == F.col("d_dst")) & (F.col("src") < F.col("dst"))
     )
-    return p.select(
+    oriented = p.select(
         F.when(src_first, F.col("src")).otherwise(F.col("dst")).alias("u"),
         F.when(src_first, F.col("dst")).otherwise(F.col("src")).alias("v"),
     )
+    return oriented, heavy
 
 
-def enumerate_triangles(pairs: DataFrame) -> DataFrame:
+def enumerate_triangles(pairs: DataFrame, max_heavy: int = DEFAULT_MAX_KEYS) -> DataFrame:
     """Every triangle of the simple links ``pairs`` once, as ``u, v, w``.
 
-    ``u`` has the smallest and ``w`` the largest ``(degree, id)``.
+    ``u`` has the smallest and ``w`` the largest ``(degree, id)``. The
+    out-list of a link's upper end ``v`` is attached by ``split_join``: a
+    heavy vertex (degree at least 2m / ``max_heavy``) only points to other
+    heavy vertices, so the broadcast part holds at most ``max_heavy`` lists of
+    at most ``max_heavy`` ids each, while the lists of all other vertices
+    take a shuffle join.
     """
-    oriented = oriented_links(pairs)
+    oriented, heavy = _orient(pairs, max_heavy)
     out = oriented.groupBy("u").agg(F.collect_list("v").alias("out_u"))
     wedges = out.select("u", F.explode("out_u").alias("v"), "out_u")
-    joined = wedges.join(
-        out.select(F.col("u").alias("v"), F.col("out_u").alias("out_v")), "v"
+    joined = split_join(
+        wedges,
+        out.select(F.col("u").alias("v"), F.col("out_u").alias("out_v")),
+        "v",
+        heavy.select(F.col("id").alias("v")),
     )
     return joined.select(
         "u", "v", F.explode(F.array_intersect("out_u", "out_v")).alias("w")
