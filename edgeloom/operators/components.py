@@ -4,10 +4,13 @@ Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii (2014), "Connected
 components in MapReduce and beyond": both operations only ever link a vertex
 to a smaller id of its own component, and alternating them turns every
 component into a star around its smallest id in O(log^2 n) rounds. Each
-operation is a keyed ``min`` aggregate plus an equi-join on the vertex id
-(heavy vertices joined by a bounded broadcast, see ``skew``), so no vertex's
-neighbourhood is ever collected, and each round's edge set is
-checkpointed so plans do not grow with the number of rounds.
+operation is a keyed ``min`` aggregate plus an equi-join on the vertex id,
+so no vertex's neighbourhood is ever collected. The heavy keys move from
+round to round (star centres grow with their components), so these joins
+leave hot partitions to adaptive execution's skew-join splitting, which
+measures them at run time; the per-vertex side has one row per key. Each
+round's edge set is checkpointed so plans do not grow with the number of
+rounds.
 """
 
 from __future__ import annotations
@@ -16,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.operators.graph import graph_vertices
-from edgeloom.operators.skew import heavy_keys, split_join
 from edgeloom.session import materialize, release
 
 DEFAULT_MAX_ROUNDS = 200
@@ -36,12 +38,10 @@ def _both_ways(e: DataFrame) -> DataFrame:
 def large_star(e: DataFrame) -> DataFrame:
     """Link every neighbour larger than ``u`` to the smallest id in ``u``'s closed neighbourhood."""
     sym = _both_ways(e)
-    low = sym.groupBy("u").agg(
-        F.least(F.min("v"), F.first("u")).alias("m"), F.count(F.lit(1)).alias("n")
-    )
-    heavy = heavy_keys(low, "u", "n")
+    low = sym.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
     return (
-        split_join(sym.where(F.col("v") > F.col("u")), low.select("u", "m"), "u", heavy)
+        sym.where(F.col("v") > F.col("u"))
+        .join(low, "u")
         .select(F.col("v").alias("a"), F.col("m").alias("b"))
         .distinct()
     )
@@ -50,11 +50,8 @@ def large_star(e: DataFrame) -> DataFrame:
 def small_star(e: DataFrame) -> DataFrame:
     """Link ``u`` and its smaller neighbours to the smallest of them."""
     down = e.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    low = down.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
-    heavy = heavy_keys(low, "u", "n")
-    moved = split_join(down, low.select("u", "m"), "u", heavy).select(
-        F.col("v").alias("a"), F.col("m").alias("b")
-    )
+    low = down.groupBy("u").agg(F.min("v").alias("m"))
+    moved = down.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
     centre = low.select(F.col("u").alias("a"), F.col("m").alias("b"))
     return moved.unionByName(centre).where(F.col("a") != F.col("b")).distinct()
 
@@ -86,7 +83,7 @@ def connected_components(
     )
     count = e.count()
     for _ in range(max_rounds):
-        nxt = materialize(small_star(large_star(e)))
+        nxt = materialize(small_star(large_star(e)), "stars")
         nxt_count = nxt.count()
         same = _same_set(nxt, e, nxt_count, count)
         release(e)

@@ -36,13 +36,11 @@ def link_degrees(pairs: DataFrame) -> DataFrame:
 
 def oriented_links(pairs: DataFrame, max_heavy: int = DEFAULT_MAX_KEYS) -> DataFrame:
     """Each link as ``u -> v`` with ``(degree(u), u) < (degree(v), v)``."""
-    return _orient(pairs, max_heavy)[0]
+    deg = link_degrees(pairs)
+    return _orient(pairs, deg, heavy_keys(deg, "id", "degree", max_heavy))
 
 
-def _orient(pairs: DataFrame, max_heavy: int) -> tuple[DataFrame, DataFrame]:
-    """Oriented links and the heavy vertices (degree >= 2m / ``max_heavy``)."""
-    deg = link_degrees(pairs)
-    heavy = heavy_keys(deg, "id", "degree", max_heavy)
+def _orient(pairs: DataFrame, deg: DataFrame, heavy: DataFrame) -> DataFrame:
     p = split_join(
         pairs,
         deg.select(F.col("id").alias("src"), F.col("degree").alias("d_src")),
@@ -58,24 +56,26 @@ def _orient(pairs: DataFrame, max_heavy: int) -> tuple[DataFrame, DataFrame]:
     src_first = (F.col("d_src") < F.col("d_dst")) | (
         (F.col("d_src") == F.col("d_dst")) & (F.col("src") < F.col("dst"))
     )
-    oriented = p.select(
+    return p.select(
         F.when(src_first, F.col("src")).otherwise(F.col("dst")).alias("u"),
         F.when(src_first, F.col("dst")).otherwise(F.col("src")).alias("v"),
     )
-    return oriented, heavy
 
 
 def enumerate_triangles(pairs: DataFrame, max_heavy: int = DEFAULT_MAX_KEYS) -> DataFrame:
     """Every triangle of the simple links ``pairs`` once, as ``u, v, w``.
 
-    ``u`` has the smallest and ``w`` the largest ``(degree, id)``. The
-    out-list of a link's upper end ``v`` is attached by ``split_join``: a
-    heavy vertex (degree at least 2m / ``max_heavy``) only points to other
-    heavy vertices, so the broadcast part holds at most ``max_heavy`` lists of
-    at most ``max_heavy`` ids each, while the lists of all other vertices
-    take a shuffle join.
+    ``u`` has the smallest and ``w`` the largest ``(degree, id)``. The heavy
+    vertices (degree at least 2m / ``max_heavy``) and the oriented links are
+    materialized first, so each later join reads a plain scan. The out-list
+    of a link's upper end ``v`` is attached by ``split_join``: a heavy vertex
+    only points to other heavy vertices, so the broadcast part holds at most
+    ``max_heavy`` lists of at most ``max_heavy`` ids each, while the lists of
+    all other vertices take a shuffle join.
     """
-    oriented, heavy = _orient(pairs, max_heavy)
+    deg = link_degrees(pairs)
+    heavy = materialize(heavy_keys(deg, "id", "degree", max_heavy), "heavy")
+    oriented = materialize(_orient(pairs, deg, heavy), "oriented")
     out = oriented.groupBy("u").agg(F.collect_list("v").alias("out_u"))
     wedges = out.select("u", F.explode("out_u").alias("v"), "out_u")
     joined = split_join(
@@ -105,6 +105,7 @@ def _triangle_links(tri: DataFrame, with_third: bool = False) -> DataFrame:
 
 def link_support(pairs: DataFrame) -> DataFrame:
     """``src, dst, support`` for every simple link, zero included."""
+    pairs = materialize(pairs, "links")
     counts = (
         _triangle_links(enumerate_triangles(pairs))
         .groupBy("src", "dst")
@@ -145,7 +146,7 @@ def triangle_support_filter(counts: DataFrame, k: int = 10, column: str = "trian
 
 def common_neighbors(edges: DataFrame) -> DataFrame:
     """Per distinct row ``(src, dst)``, ``src != dst``: the sorted common neighbours."""
-    pairs = simple_pairs(edges)
+    pairs = materialize(simple_pairs(edges), "links")
     thirds = (
         _triangle_links(enumerate_triangles(pairs), with_third=True)
         .groupBy("src", "dst")
@@ -182,7 +183,7 @@ def common_neighbors_bag(edges: DataFrame) -> DataFrame:
     mult = sym.groupBy("s", "w").agg(F.count(F.lit(1)).alias("m"))
     rows = edges.select("src", "dst").distinct()
 
-    pairs = simple_pairs(edges)
+    pairs = materialize(simple_pairs(edges), "links")
     thirds = _triangle_links(enumerate_triangles(pairs), with_third=True)
     # Both orientations of every link, each with its triangle thirds.
     oriented_thirds = thirds.select(
@@ -244,7 +245,7 @@ def edge_neighborhoods(edges: DataFrame) -> DataFrame:
 
 def global_triangle_count(edges: DataFrame) -> DataFrame:
     """One row: ``triangles`` and ``pairs`` (links) of the simple graph."""
-    pairs = simple_pairs(edges)
+    pairs = materialize(simple_pairs(edges), "links")
     tri = enumerate_triangles(pairs).agg(F.count(F.lit(1)).alias("triangles"))
     links = pairs.agg(F.count(F.lit(1)).alias("pairs"))
     return tri.crossJoin(links).select(
@@ -256,7 +257,7 @@ def vertex_triangle_count(edges: DataFrame) -> DataFrame:
     """Per vertex: ``degree``, ``triangles`` through it and local ``clustering``."""
     from edgeloom.operators.graph import simple_degree
 
-    pairs = simple_pairs(edges)
+    pairs = materialize(simple_pairs(edges), "links")
     per_vertex = (
         enumerate_triangles(pairs)
         .select(F.explode(F.array("u", "v", "w")).alias("id"))
