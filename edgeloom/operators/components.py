@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.operators.graph import graph_vertices
-from edgeloom.session import materialize, release
+from edgeloom.session import materialize, materialize_observing, release
 
 DEFAULT_MAX_ROUNDS = 200
 
@@ -56,8 +56,16 @@ def small_star(e: DataFrame) -> DataFrame:
     return moved.unionByName(centre).where(F.col("a") != F.col("b")).distinct()
 
 
-def _same_set(x: DataFrame, y: DataFrame, x_count: int, y_count: int) -> bool:
-    if x_count != y_count:
+def _edge_metrics() -> dict:
+    return {
+        "n": F.count(F.lit(1)),
+        "fp": F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")),
+    }
+
+
+def _same_set(x: DataFrame, y: DataFrame, x_metrics: dict, y_metrics: dict) -> bool:
+    """Equal edge sets: cheap digests first, then an exact anti-join."""
+    if x_metrics != y_metrics:
         return False
     return x.join(y, ["a", "b"], "left_anti").limit(1).count() == 0
 
@@ -76,18 +84,18 @@ def connected_components(
     """
     if vertices is None:
         vertices = graph_vertices(edges)
-    e = materialize(
+    e, metrics = materialize_observing(
         edges.where(F.col("src") != F.col("dst"))
         .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
-        .distinct()
+        .distinct(),
+        _edge_metrics(),
+        "stars",
     )
-    count = e.count()
     for _ in range(max_rounds):
-        nxt = materialize(small_star(large_star(e)), "stars")
-        nxt_count = nxt.count()
-        same = _same_set(nxt, e, nxt_count, count)
+        nxt, nxt_metrics = materialize_observing(small_star(large_star(e)), _edge_metrics(), "stars")
+        same = _same_set(nxt, e, nxt_metrics, metrics)
         release(e)
-        e, count = nxt, nxt_count
+        e, metrics = nxt, nxt_metrics
         if same:
             break
     else:

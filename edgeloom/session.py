@@ -88,12 +88,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def materialize_counting(df: DataFrame, condition, name: str = "stage") -> tuple[DataFrame, int]:
     """``materialize`` that also counts the rows meeting ``condition`` in the same job."""
-    from pyspark.sql import Observation
     from pyspark.sql import functions as F
 
-    obs = Observation(f"{name}-count")
-    out = materialize(df.observe(obs, F.count_if(condition).alias("n")), name)
-    return out, int(obs.get["n"] or 0)
+    out, metrics = materialize_observing(df, {"n": F.count_if(condition)}, name)
+    return out, int(metrics["n"] or 0)
+
+
+def materialize_observing(df: DataFrame, metrics: dict, name: str = "stage") -> tuple[DataFrame, dict]:
+    """``materialize`` that also evaluates aggregate ``metrics`` in the same job."""
+    from pyspark.sql import Observation
+
+    obs = Observation(f"{name}-metrics")
+    out = materialize(df.observe(obs, *[expr.alias(key) for key, expr in metrics.items()]), name)
+    return out, dict(obs.get)
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
