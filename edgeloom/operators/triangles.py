@@ -63,8 +63,16 @@ def _orient(pairs: DataFrame, deg: DataFrame, heavy: DataFrame) -> DataFrame:
 
 
 def enumerate_triangles(pairs: DataFrame, max_heavy: int = DEFAULT_MAX_KEYS) -> DataFrame:
+    """Every triangle of the simple links ``pairs`` once, as ``u, v, w``; see ``triangle_stages``."""
+    return triangle_stages(pairs, max_heavy)[0]
+
+
+def triangle_stages(pairs: DataFrame, max_heavy: int = DEFAULT_MAX_KEYS) -> tuple[DataFrame, list[DataFrame]]:
     """Every triangle of the simple links ``pairs`` once, as ``u, v, w``.
 
+    Returns the triangles and the materialized stages they read, which the
+    caller may ``release`` once it has materialized what it needs.
+
     ``u`` has the smallest and ``w`` the largest ``(degree, id)``. The heavy
     vertices (degree at least 2m / ``max_heavy``) and the oriented links are
     materialized first, so each later join reads a plain scan. The out-list
@@ -84,9 +92,10 @@ def enumerate_triangles(pairs: DataFrame, max_heavy: int = DEFAULT_MAX_KEYS) ->
         "v",
         heavy.select(F.col("id").alias("v")),
     )
-    return joined.select(
+    triangles = joined.select(
         "u", "v", F.explode(F.array_intersect("out_u", "out_v")).alias("w")
     )
+    return triangles, [heavy, oriented]
 
 
 def _triangle_links(tri: DataFrame, with_third: bool = False) -> DataFrame:
@@ -104,16 +113,26 @@ def _triangle_links(tri: DataFrame, with_third: bool = False) -> DataFrame:
 
 
 def link_support(pairs: DataFrame) -> DataFrame:
-    """``src, dst, support`` for every simple link, zero included."""
+    """``src, dst, support`` for every simple link, zero included.
+
+    The result is materialized, and the intermediate stages are deleted.
+    """
     pairs = materialize(pairs, "links")
+    triangles, stages = triangle_stages(pairs)
     counts = (
-        _triangle_links(enumerate_triangles(pairs))
+        _triangle_links(triangles)
         .groupBy("src", "dst")
         .agg(F.count(F.lit(1)).alias("support"))
     )
-    return pairs.join(counts, ["src", "dst"], "left").select(
-        "src", "dst", F.coalesce("support", F.lit(0)).cast("bigint").alias("support")
+    support = materialize(
+        pairs.join(counts, ["src", "dst"], "left").select(
+            "src", "dst", F.coalesce("support", F.lit(0)).cast("bigint").alias("support")
+        ),
+        "support",
     )
+    for stage in [*stages, pairs]:
+        release(stage)
+    return support
 
 
 def _distinct_rows(edges: DataFrame) -> DataFrame:
@@ -307,13 +326,13 @@ def k_truss(edges: DataFrame, s: int = 10) -> DataFrame:
     Links below ``s`` in the whole graph can never qualify, which makes the
     first round the one-pass filter.
     """
-    current = materialize(link_support(simple_pairs(edges)))
+    current = link_support(simple_pairs(edges))
     size = current.count()
     while True:
         kept = materialize(current.where(F.col("support") >= s).select("src", "dst"))
         kept_size = kept.count()
         release(current)
-        current = materialize(link_support(kept))
+        current = link_support(kept)
         release(kept)
         if kept_size == size:
             return current
