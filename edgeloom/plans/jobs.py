@@ -270,3 +270,16 @@ def write_community_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     contracted = contract_edges(edges, tables.assignment(spark, tables_dir))
     wr.write_community_graph(contracted, path)
     return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+WRITE_COMMUNITY_GRAPH_SQL = """
+WITH a AS (SELECT vertex_id AS id, community FROM memberships WHERE run = 1 AND level = 1),
+r AS (SELECT coalesce(x.community, src) AS c1, coalesce(y.community, dst) AS c2, weight
+      FROM weighted_edges LEFT JOIN a x ON x.id = src LEFT JOIN a y ON y.id = dst),
+e AS (SELECT least(c1, c2) AS s, greatest(c1, c2) AS d, sum(weight) AS w FROM r WHERE c1 <> c2 GROUP BY 1, 2)
+SELECT s::VARCHAR || ' ' || d::VARCHAR || ' ' ||
+       CASE WHEN w < 10000000 THEN w::VARCHAR || '.0'
+            ELSE (w / pow(10, floor(log10(w))))::DOUBLE::VARCHAR || 'E' || floor(log10(w))::BIGINT::VARCHAR
+       END AS line
+FROM e
+"""
