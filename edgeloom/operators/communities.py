@@ -237,7 +237,7 @@ def modularity(edges: DataFrame, labels: DataFrame, weight: str = "weight") -> D
     """One row: standard ``q_standard``, the clamped ``q_clamped`` and ``communities``.
 
     ``q_standard`` sums ``q(v)`` over all graph vertices. ``q_clamped`` sums
-    ``max(q(v), 0)`` over vertices with edges, as the original job reported.
+    ``max(q(v), 0)`` over vertices with edges, a figure some reports use.
     Both are 0 for an empty graph.
     """
     terms, total = modularity_terms(edges, labels, weight)
