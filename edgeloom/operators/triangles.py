@@ -135,6 +135,14 @@ def link_support(pairs: DataFrame) -> DataFrame:
     return support
 
 
+def _keep(result: DataFrame, stages: list[DataFrame], name: str) -> DataFrame:
+    """Materialize ``result``, then delete the stages it was computed from."""
+    kept = materialize(result, name)
+    for stage in stages:
+        release(stage)
+    return kept
+
+
 def _distinct_rows(edges: DataFrame) -> DataFrame:
     """Distinct oriented rows without loops, with their canonical pair key."""
     return (
@@ -166,16 +174,18 @@ def triangle_support_filter(counts: DataFrame, k: int = 10, column: str = "trian
 def common_neighbors(edges: DataFrame) -> DataFrame:
     """Per distinct row ``(src, dst)``, ``src != dst``: the sorted common neighbours."""
     pairs = materialize(simple_pairs(edges), "links")
+    triangles, stages = triangle_stages(pairs)
     thirds = (
-        _triangle_links(enumerate_triangles(pairs), with_third=True)
+        _triangle_links(triangles, with_third=True)
         .groupBy("src", "dst")
         .agg(F.sort_array(F.collect_list("third")).alias("common"))
     )
-    return _distinct_rows(edges).join(_by_pair(thirds), ["_a", "_b"], "left").select(
+    result = _distinct_rows(edges).join(_by_pair(thirds), ["_a", "_b"], "left").select(
         "src",
         "dst",
         F.coalesce("common", F.array().cast("array<bigint>")).alias("common"),
     )
+    return _keep(result, [*stages, pairs], "common")
 
 
 def common_neighbors_bag(edges: DataFrame) -> DataFrame:
@@ -203,7 +213,8 @@ def common_neighbors_bag(edges: DataFrame) -> DataFrame:
     rows = edges.select("src", "dst").distinct()
 
     pairs = materialize(simple_pairs(edges), "links")
-    thirds = _triangle_links(enumerate_triangles(pairs), with_third=True)
+    triangles, stages = triangle_stages(pairs)
+    thirds = _triangle_links(triangles, with_third=True)
     # Both orientations of every link, each with its triangle thirds.
     oriented_thirds = thirds.select(
         F.inline(
@@ -243,7 +254,7 @@ def common_neighbors_bag(edges: DataFrame) -> DataFrame:
     loop_rows = rows.where(F.col("src") == F.col("dst")).join(
         bags.select(F.col("id").alias("src"), F.col("neighbors").alias("common")), "src"
     ).select("src", "dst", "common")
-    return pair_rows.unionByName(loop_rows)
+    return _keep(pair_rows.unionByName(loop_rows), [*stages, pairs], "common-bag")
 
 
 def edge_neighborhoods(edges: DataFrame) -> DataFrame:
@@ -265,11 +276,13 @@ def edge_neighborhoods(edges: DataFrame) -> DataFrame:
 def global_triangle_count(edges: DataFrame) -> DataFrame:
     """One row: ``triangles`` and ``pairs`` (links) of the simple graph."""
     pairs = materialize(simple_pairs(edges), "links")
-    tri = enumerate_triangles(pairs).agg(F.count(F.lit(1)).alias("triangles"))
+    triangles, stages = triangle_stages(pairs)
+    tri = triangles.agg(F.count(F.lit(1)).alias("triangles"))
     links = pairs.agg(F.count(F.lit(1)).alias("pairs"))
-    return tri.crossJoin(links).select(
+    result = tri.crossJoin(links).select(
         F.col("triangles").cast("bigint"), F.col("pairs").cast("bigint")
     )
+    return _keep(result, [*stages, pairs], "triangle-total")
 
 
 def vertex_triangle_count(edges: DataFrame) -> DataFrame:
@@ -277,8 +290,9 @@ def vertex_triangle_count(edges: DataFrame) -> DataFrame:
     from edgeloom.operators.graph import simple_degree
 
     pairs = materialize(simple_pairs(edges), "links")
+    triangles, stages = triangle_stages(pairs)
     per_vertex = (
-        enumerate_triangles(pairs)
+        triangles
         .select(F.explode(F.array("u", "v", "w")).alias("id"))
         .groupBy("id")
         .agg(F.count(F.lit(1)).alias("triangles"))
@@ -287,13 +301,14 @@ def vertex_triangle_count(edges: DataFrame) -> DataFrame:
     joined = deg.join(per_vertex, "id", "left").select(
         "id", "degree", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")
     )
-    return joined.withColumn(
+    result = joined.withColumn(
         "clustering",
         F.when(
             F.col("degree") >= 2,
             2.0 * F.col("triangles") / (F.col("degree") * (F.col("degree") - 1)),
         ),
     )
+    return _keep(result, [*stages, pairs], "vertex-triangles")
 
 
 def support_distribution(edges: DataFrame) -> DataFrame:
