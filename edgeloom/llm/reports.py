@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.llm import page_text, personal_data, pieces, sharding, warc
+from edgeloom.llm import language, nearest, page_text, personal_data, pieces, sharding, toxicity, warc
 from edgeloom.session import read_table
 
 SHARDS = 8
@@ -80,3 +80,32 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product for every fiftieth vector."""
+    vectors = read_table(spark, tables_dir, "embeddings").select(
+        "vec_id", nearest.quantised(F.col("embedding")).alias("vector")
+    )
+    return nearest.top_k(vectors.where("vec_id % 50 = 0"), vectors, 5)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The predicted language of every document; a quarter of the documents is held out from learning."""
+    docs = read_table(spark, tables_dir, "documents").withColumn("held_out", _crc_share(4, 2))
+    model = language.fit(docs.where("not held_out"))
+    return language.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity of every document; labels of a third of the documents are held out from learning."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", _crc_share(3, 1).alias("held_out"))
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.fit(docs.where("not held_out").join(labels, "doc_id"))
+    rated = toxicity.rate(docs, model).drop("text")
+    return rated.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def _crc_share(parts: int, part: int) -> Column:
+    """Whether a document falls into the given part by the CRC-32 of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
