@@ -12,7 +12,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.llm import language, nearest, page_text, personal_data, pieces, sharding, toxicity, warc
+from edgeloom.llm import (
+    benchmark_overlap,
+    language,
+    near_copies,
+    nearest,
+    page_text,
+    personal_data,
+    pieces,
+    sharding,
+    toxicity,
+    warc,
+)
 from edgeloom.session import read_table
 
 SHARDS = 8
@@ -109,3 +120,14 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _crc_share(parts: int, part: int) -> Column:
     """Whether a document falls into the given part by the CRC-32 of its id."""
     return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
+def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies of every document, named by its smallest id."""
+    return near_copies.group_copies(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and how closely it matches."""
+    documents, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return benchmark_overlap.find_overlaps(documents, items)
