@@ -1,16 +1,16 @@
-"""Connected components by alternating large-star and small-star rounds.
-
-Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii (2014), "Connected
-components in MapReduce and beyond": both operations only ever link a vertex
-to a smaller id of its own component, and alternating them turns every
-component into a star around its smallest id in O(log^2 n) rounds. Each
-operation is a keyed ``min`` aggregate plus an equi-join on the vertex id,
-so no vertex's neighbourhood is ever collected. The heavy keys move from
-round to round (star centres grow with their components), so these joins
-leave hot partitions to adaptive execution's skew-join splitting, which
-measures them at run time; the per-vertex side has one row per key. Each
-round's edge set is checkpointed so plans do not grow with the number of
-rounds.
+"""Connected components by repeated contraction.
+
+In every round each vertex moves to the neighbour that comes first in a random
+order (a new one each round), if that neighbour comes before the vertex itself,
+and on to where that neighbour moves. Links are then redrawn between the new
+places. At least a constant share of the vertices disappears from the links per
+round, whatever the shape of the graph, so a long path takes O(log n) rounds.
+
+Each round's tables are stored before they are joined. Both sides of every join
+are then plain scans, which lets adaptive execution split the partition of a
+vertex that a large share of the rows has moved to; a join whose other side is an
+aggregate on the same key can not be split. Neighbourhoods are only ever reduced
+by ``min``, never collected.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.operators.graph import graph_vertices
-from edgeloom.session import materialize, materialize_observing, release
+from edgeloom.session import materialize, materialize_counting, release
 
 DEFAULT_MAX_ROUNDS = 200
 
@@ -35,39 +35,17 @@ def _both_ways(e: DataFrame) -> DataFrame:
     )
 
 
-def large_star(e: DataFrame) -> DataFrame:
-    """Link every neighbour larger than ``u`` to the smallest id in ``u``'s closed neighbourhood."""
-    sym = _both_ways(e)
-    low = sym.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return (
-        sym.where(F.col("v") > F.col("u"))
-        .join(low, "u")
-        .select(F.col("v").alias("a"), F.col("m").alias("b"))
-        .distinct()
+def _moves(links: DataFrame, round_no: int) -> DataFrame:
+    """For every linked vertex ``u`` the place it moves to, two steps on."""
+    order = lambda c: F.xxhash64(c, F.lit(round_no))
+    first = _both_ways(links).groupBy("u").agg(F.min_by("v", order("v")).alias("v"))
+    steps = materialize(
+        first.select("u", F.when(order("v") < order("u"), F.col("v")).otherwise(F.col("u")).alias("v")), "steps"
     )
-
-
-def small_star(e: DataFrame) -> DataFrame:
-    """Link ``u`` and its smaller neighbours to the smallest of them."""
-    down = e.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    low = down.groupBy("u").agg(F.min("v").alias("m"))
-    moved = down.join(low, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
-    centre = low.select(F.col("u").alias("a"), F.col("m").alias("b"))
-    return moved.unionByName(centre).where(F.col("a") != F.col("b")).distinct()
-
-
-def _edge_metrics() -> dict:
-    return {
-        "n": F.count(F.lit(1)),
-        "fp": F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")),
-    }
-
-
-def _same_set(x: DataFrame, y: DataFrame, x_metrics: dict, y_metrics: dict) -> bool:
-    """Equal edge sets: cheap digests first, then an exact anti-join."""
-    if x_metrics != y_metrics:
-        return False
-    return x.join(y, ["a", "b"], "left_anti").limit(1).count() == 0
+    onward = steps.select(F.col("u").alias("v"), F.col("v").alias("to"))
+    moves = materialize(steps.join(onward, "v").select("u", "to"), "moves")
+    release(steps)
+    return moves
 
 
 def connected_components(
@@ -84,32 +62,34 @@ def connected_components(
     """
     if vertices is None:
         vertices = graph_vertices(edges)
-    e, metrics = materialize_observing(
+    links, left = materialize_counting(
         edges.where(F.col("src") != F.col("dst"))
         .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
         .distinct(),
-        _edge_metrics(),
-        "stars",
+        F.lit(True),
+        "links",
     )
-    for _ in range(max_rounds):
-        nxt, nxt_metrics = materialize_observing(small_star(large_star(e)), _edge_metrics(), "stars")
-        same = _same_set(nxt, e, nxt_metrics, metrics)
-        release(e)
-        e, metrics = nxt, nxt_metrics
-        if same:
+    labels = materialize(vertices.select("id", F.col("id").alias("label")), "labels")
+    for round_no in range(max_rounds):
+        if not left:
             break
-    else:
+        moves = _moves(links, round_no)
+        moved = links
+        for end in ("a", "b"):
+            moved = moved.join(moves.select(F.col("u").alias(end), F.col("to").alias(f"{end}2")), end)
+        drawn = moved.where("a2 != b2").select(F.least("a2", "b2").alias("a"), F.greatest("a2", "b2").alias("b"))
+        new_links, left = materialize_counting(drawn.distinct(), F.lit(True), "links")
+        placed = labels.join(moves.select(F.col("u").alias("label"), "to"), "label", "left")
+        new_labels = materialize(placed.select("id", F.coalesce("to", "label").alias("label")), "labels")
+        for old in (moves, links, labels):
+            release(old)
+        links, labels = new_links, new_labels
+    if left:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    labels = _both_ways(e).groupBy(F.col("u").alias("id")).agg(
-        F.least(F.min("v"), F.first("u")).alias("component")
-    )
-    result = materialize(
-        vertices.select("id").join(labels, "id", "left").select(
-            "id", F.coalesce("component", "id").alias("component")
-        ),
-        "components",
-    )
-    release(e)
+    least = materialize(labels.groupBy("label").agg(F.min("id").alias("component")), "least")
+    result = materialize(labels.join(least, "label").select("id", "component"), "components")
+    for old in (links, labels, least):
+        release(old)
     return result
 
 
