@@ -77,7 +77,8 @@ def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_text.extract(pages).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def _tokenizer(folder: str | None = None) -> bytes:
+def tokenizer(folder: str | None = None) -> bytes:
+    """The bytes of the SentencePiece model in ``folder`` (by default the one that TOKENIZER_DIR names)."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL), "rb") as file:
         return file.read()
 
@@ -85,7 +86,7 @@ def _tokenizer(folder: str | None = None) -> bytes:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the text decoded from them."""
     docs = read_table(spark, tables_dir, "documents")
-    return pieces.tokenize(docs, _tokenizer()).select(
+    return pieces.tokenize(docs, tokenizer()).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
