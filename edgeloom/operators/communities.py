@@ -22,15 +22,17 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators.graph import graph_vertices, weighted_degree
 
-# Largest M for which link * M, k * tot and 2 * k * tot stay within bigint.
-LONG_SAFE_TOTAL = 1 << 30
 
-
-def exact_type(total: float | int, weight_type: str = "bigint") -> str:
-    """Type to do score arithmetic in, given the graph's total strength."""
+def exact_type(weight_type: str = "bigint") -> str:
+    """Type to do score arithmetic in: exact for whole-number weights, whatever the size of the graph."""
     if weight_type not in ("bigint", "int", "long"):
         return "double"
-    return "bigint" if total <= LONG_SAFE_TOTAL else "decimal(38,0)"
+    return "decimal(38,0)"
+
+
+def _score_type(kind: str) -> str:
+    """Type that scores are returned in; one that does not fit is an error."""
+    return "double" if kind == "double" else "bigint"
 
 
 def vertex_labels(edges: DataFrame, assignment: DataFrame) -> DataFrame:
@@ -145,7 +147,7 @@ def merging_score(
 def modularity_gain(edges: DataFrame, labels: DataFrame, weight: str = "weight") -> DataFrame:
     """``id, candidate, score`` for every neighbouring community (alternating rule)."""
     total = _graph_total(edges, weight)
-    kind = exact_type(total, edges.schema[weight].dataType.simpleString())
+    kind = exact_type(edges.schema[weight].dataType.simpleString())
     totals = community_totals(edges, labels, weight)
     links = community_links(edges, labels, weight)
     me = totals.select("id", F.col("community").alias("own"), F.col("degree").alias("k"))
@@ -160,7 +162,9 @@ def modularity_gain(edges: DataFrame, labels: DataFrame, weight: str = "weight")
             F.col("total"),
             F.lit(total),
             kind,
-        ).alias("score"),
+        )
+        .cast(_score_type(kind))
+        .alias("score"),
     )
     return scored
 
@@ -175,7 +179,7 @@ def best_community(
     smallest id), otherwise the own community with score 0.
     """
     total = _graph_total(edges, weight)
-    kind = exact_type(total, edges.schema[weight].dataType.simpleString())
+    kind = exact_type(edges.schema[weight].dataType.simpleString())
     totals = community_totals(edges, labels, weight)
     links = community_links(edges, labels, weight)
     me = totals.select("id", F.col("community").alias("current"), F.col("degree").alias("k"))
@@ -196,7 +200,7 @@ def best_community(
             F.struct(
                 F.col("score"),
                 (F.col("candidate") == F.col("current")).alias("own"),
-                (-F.col("candidate")).alias("neg_candidate"),
+                F.bitwise_not("candidate").alias("smallest"),
                 F.col("candidate"),
             )
         ).alias("b")
@@ -205,14 +209,14 @@ def best_community(
         "id",
         "current",
         F.coalesce(F.col("b.candidate"), F.col("current")).alias("proposal"),
-        F.coalesce(F.col("b.score"), F.lit(0).cast(kind)).alias("score"),
+        F.coalesce(F.col("b.score"), F.lit(0)).cast(_score_type(kind)).alias("score"),
     )
 
 
 def modularity_terms(edges: DataFrame, labels: DataFrame, weight: str = "weight") -> tuple[DataFrame, float]:
     """Per graph vertex: ``id, community, k, num`` with ``q(v) = num / M**2``; and ``M``."""
     total = _graph_total(edges, weight)
-    kind = exact_type(total, edges.schema[weight].dataType.simpleString())
+    kind = exact_type(edges.schema[weight].dataType.simpleString())
     totals = community_totals(edges, labels, weight)
     lab = totals.select("id", "community")
     own = (

@@ -354,25 +354,21 @@ def k_truss(edges: DataFrame, s: int = 10) -> DataFrame:
         size = kept_size
 
 
-def approx_triangle_count(edges: DataFrame, sample_links: int = 200_000, seed: int = 17) -> DataFrame:
+def approx_triangle_count(edges: DataFrame, rate: float = 0.5, seed: int = 17) -> DataFrame:
     """Estimate of the total triangle count from a Bernoulli sample of links.
 
-    Each link is kept with probability ``p = min(1, sample_links / links)``
-    (a hash of the link and ``seed``, so reruns agree). For each sampled link
+    Each link is kept with probability ``rate``
+    (by a hash of the link and ``seed``, so reruns agree). For each sampled link
     the exact number of common neighbours is counted through its
-    lower-degree endpoint, and ``T = sum / (3 p)``, an unbiased estimate whose
-    cost scales with ``p``. With ``p = 1`` the count is exact.
+    lower-degree endpoint, and ``T = sum / (3 rate)``, an unbiased estimate whose
+    cost scales with ``rate``. At a rate of 1 the count is exact.
     """
     pairs = simple_pairs(edges)
-    links = pairs.count()
-    if links == 0:
-        return edges.sparkSession.createDataFrame([(0.0,)], "triangles_estimate double")
-    p = min(1.0, sample_links / links)
     buckets = 1 << 30
-    threshold = int(p * buckets)
+    threshold = round(rate * buckets)
     sampled = pairs.where(
         F.pmod(F.xxhash64("src", "dst", F.lit(seed)), F.lit(buckets)) < F.lit(threshold)
-    ) if p < 1.0 else pairs
+    )
     deg = link_degrees(pairs)
     adj = pairs.select(
         F.inline(
@@ -395,5 +391,4 @@ def approx_triangle_count(edges: DataFrame, sample_links: int = 200_000, seed: i
         adj.select(F.col("a").alias("b"), F.col("w")), ["b", "w"], "left_semi"
     )
     total = closed.agg(F.count(F.lit(1)).alias("n"))
-    actual_p = threshold / buckets if p < 1.0 else 1.0
-    return total.select((F.col("n") / F.lit(3.0 * actual_p)).cast("double").alias("triangles_estimate"))
+    return total.select((F.col("n") / F.lit(3.0 * threshold / buckets)).cast("double").alias("triangles_estimate"))

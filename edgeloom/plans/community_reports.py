@@ -265,7 +265,7 @@ def group_code_modularity(spark: SparkSession, tables_dir: str) -> DataFrame:
     vertices = graph_vertices(edges)
     labelled = vertices.join(groups, "id", "left").select(
         "id",
-        F.coalesce(F.col("community"), F.concat(F.lit("#"), F.col("id").cast("string"))).alias(
+        F.coalesce(F.concat(F.lit("="), "community"), F.concat(F.lit("#"), F.col("id").cast("string"))).alias(
             "community"
         ),
         F.col("community").isNotNull().alias("grouped"),
@@ -286,7 +286,7 @@ g AS (SELECT TRY_CAST(nid AS BIGINT) AS id, min(code) AS code FROM rec
       WHERE regexp_full_match(nid, '[0-9]+') AND TRY_CAST(nid AS BIGINT) IS NOT NULL AND code <> ''
       GROUP BY 1),
 v AS (SELECT src AS id FROM edges UNION SELECT dst FROM edges),
-lab AS (SELECT v.id, coalesce(g.code, '#' || v.id::VARCHAR) AS community, g.code IS NOT NULL AS grouped
+lab AS (SELECT v.id, coalesce('=' || g.code, '#' || v.id::VARCHAR) AS community, g.code IS NOT NULL AS grouped
         FROM v LEFT JOIN g ON g.id = v.id),
 ends AS (SELECT src AS id FROM edges UNION ALL SELECT dst FROM edges),
 deg AS (SELECT id, count(*) AS degree FROM ends GROUP BY id),

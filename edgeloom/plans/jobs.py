@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.operators import graph as g
 from edgeloom.operators import triangles as t
-from edgeloom.operators.communities import contract_edges
+from edgeloom.operators.communities import contract_edges, modularity
 from edgeloom.operators.louvain import louvain
 from edgeloom.operators.merge_louvain import merge_louvain
 from edgeloom.plans import tables
@@ -45,7 +45,7 @@ def compare_graphs(edges: DataFrame, k: int = PRUNE_AT, **louvain_options) -> Da
     for name, graph in (("full", full), ("pruned", pruned)):
         result = louvain(graph, **louvain_options)
         accepted = result.trace.where("accepted").orderBy(F.col("level").desc()).limit(1).collect()
-        last = accepted[0] if accepted else result.trace.orderBy("level").limit(1).collect()[0]
+        q = accepted[0]["q_standard"] if accepted else modularity(graph, result.membership).first()["q_standard"]
         rows.append(
             (
                 name,
@@ -53,7 +53,7 @@ def compare_graphs(edges: DataFrame, k: int = PRUNE_AT, **louvain_options) -> Da
                 graph.count(),
                 result.graph.edges.count(),
                 result.membership.select("community").distinct().count(),
-                float(last["q_standard"]) if last else 0.0,
+                float(q or 0.0),
             )
         )
     return spark.createDataFrame(

@@ -4,13 +4,12 @@ Iterative operators (Louvain, connected components, k-truss) cut their
 lineage with reliable ``DataFrame.checkpoint()``, which writes to the folder
 named by ``spark.checkpoint.dir``. On a cluster that folder must be shared
 storage, so it is read from the session. Only a local-mode session without
-one gets a fresh private folder.
+one gets a fresh folder in its warehouse.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,7 +50,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     The folder comes from ``SparkContext.getCheckpointDir()`` or the
     ``spark.checkpoint.dir`` setting. A local-mode session with neither gets a
-    fresh private folder; a cluster session with neither is an error, because
+    fresh folder in its warehouse; a cluster session with neither is an error, because
     a machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
@@ -70,7 +69,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at shared storage "
                 "so iterative operators can checkpoint"
             )
-        configured = tempfile.mkdtemp(prefix="edgeloom-checkpoints-")
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints-{uuid.uuid4().hex[:12]}"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

@@ -72,6 +72,7 @@ def start_edge_ingest(
     """
     stream = (
         spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        .option("lineSep", "\n")
         .text(source_dir)
         .select("value", F.col("_metadata").alias("meta"))
     )

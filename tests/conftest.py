@@ -29,18 +29,3 @@ def data_root():
 @pytest.fixture(scope="session")
 def small_tables(data_root):
     return os.path.join(data_root, "sf0.001")
-
-
-def edge_df(spark, pairs, weight=1):
-    rows = [(a, b, weight if not isinstance(weight, dict) else weight[(a, b)]) for a, b in pairs]
-    return spark.createDataFrame(rows, "src long, dst long, weight long")
-
-
-def complete(ids):
-    ids = list(ids)
-    return [(a, b) for i, a in enumerate(ids) for b in ids[i + 1:]]
-
-
-def local(path: str) -> str:
-    """A ``file:`` URI as a plain local path, for writing test files directly."""
-    return path[len("file:"):] if path.startswith("file:") else path

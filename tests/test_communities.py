@@ -2,7 +2,7 @@
 
 from edgeloom.operators import communities as c
 
-from conftest import complete, edge_df
+from helpers import complete, edge_df
 
 
 def labels(spark, mapping):
@@ -58,3 +58,12 @@ def test_community_members_two_levels(spark):
     l2 = labels(spark, {10: 30, 99: 1})
     got = {r.community: list(r.members) for r in c.community_members(l1, l2).collect()}
     assert got == {30: [1, 2, 3], 40: [4]}
+
+
+def test_smallest_id_can_be_proposed(spark):
+    low = -(2**63)
+    edges = edge_df(spark, [(low, 1), (1, 2), (low, 2)])
+    labels = spark.createDataFrame([(i, i) for i in (low, 1, 2)], "id long, community long")
+    rows = c.best_community(edges, labels, resolution=1.0).collect()
+    assert {r.id: r.proposal for r in rows} == {1: low, 2: low, low: 1}
+    assert dict(c.best_community(edges, labels).dtypes)["score"] == "bigint"

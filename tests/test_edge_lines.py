@@ -9,7 +9,7 @@ from edgeloom.sources import writers as wr
 from edgeloom.sources.csv_tables import read_csv_tables, table_name_for
 from edgeloom.session import scratch_path
 
-from conftest import local
+from helpers import local
 
 # Made-up edge-list lines covering the odd cases of the grammar.
 LINES = [
@@ -125,3 +125,10 @@ def test_csv_tables_are_named_by_file_and_read_as_text(spark):
         ("2", 'say "hi"', "two\nlines"),
     ]
     assert all(t.simpleString() == "string" for _, t in [(f.name, f.dataType) for f in spark.table("people").schema])
+
+
+def test_only_line_feeds_end_lines(spark, tmp_path):
+    (tmp_path / "links.txt").write_bytes(b"1\r2\n3 4\r\n")
+    assert [r.line for r in el.read_text_lines(spark, str(tmp_path)).collect()] == ["1\r2", "3 4"]
+    found = el.read_edge_list(spark, str(tmp_path)).collect()
+    assert sorted((r.src, r.dst) for r in found) == [(1, 2), (3, 4)]

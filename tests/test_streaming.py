@@ -8,7 +8,7 @@ from edgeloom import streaming as st
 from edgeloom.plans.jobs import canonical_line_counts
 from edgeloom.session import scratch_path
 
-from conftest import local
+from helpers import local
 
 
 def write_files(folder, files):

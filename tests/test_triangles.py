@@ -5,7 +5,7 @@ import random
 
 from edgeloom.operators import triangles as t
 
-from conftest import complete
+from helpers import complete
 
 
 def plain(spark, pairs):
@@ -102,7 +102,7 @@ def test_approx_triangle_count_within_ten_percent(spark):
     pairs = random_graph(3, n=60, p=0.3)
     _, sup = brute_support(pairs)
     exact = sum(sup.values()) / 3
-    est = t.approx_triangle_count(plain(spark, pairs), sample_links=300).collect()[0].triangles_estimate
+    est = t.approx_triangle_count(plain(spark, pairs), rate=0.5).collect()[0].triangles_estimate
     assert abs(est - exact) <= 0.1 * exact
-    exact_run = t.approx_triangle_count(plain(spark, pairs)).collect()[0].triangles_estimate
+    exact_run = t.approx_triangle_count(plain(spark, pairs), rate=1.0).collect()[0].triangles_estimate
     assert exact_run == exact
