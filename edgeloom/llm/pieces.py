@@ -4,7 +4,8 @@ The text is first normalised: at each position the longest key of the model's
 compiled character map is replaced by its value, spaces become ``\\u2581``, and for
 every normalised byte the original byte it came from is kept. Byte-pair merges
 then run within words, since no piece of such a model has a space after another
-character (models with such pieces are merged as one stretch). The pieces'
+character (models with such pieces are merged as one stretch), and within runs of
+letters or of other characters if no piece has both. The pieces'
 lengths and the kept alignment give each piece's span in the original bytes.
 
 Words repeat, so each worker remembers the ids of a bounded number of them.
@@ -12,6 +13,7 @@ Words repeat, so each worker remembers the ids of a bounded number of them.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import math
 import re
@@ -23,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 SPACE = "\u2581"
+LETTERS = "A-Za-z\u00c0-\u024f\u0370-\u052f"  # Latin, Greek and Cyrillic, as in a regular expression
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 REMEMBERED_WORDS = 400_000
 SHORT_WORD = 48
@@ -124,7 +127,9 @@ class PieceModel:
         byte_ids = [i for i, k in enumerate(kinds) if k == BYTE]
         self.byte_ids = byte_ids if len(byte_ids) == 256 else None
         whole = any(SPACE in p.lstrip(SPACE) for p in self.ids)
-        self.stretch = re.compile("(?s).+" if whole else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        mixes = any(map(re.compile(f"[{LETTERS}][^{LETTERS}]|[^{LETTERS}{SPACE}][{LETTERS}]").search, self.ids))
+        word = f"[^{SPACE}]+" if mixes else f"(?:[{LETTERS}]+|[^{LETTERS}{SPACE}]+)"
+        self.stretch = re.compile("(?s).+" if whole else f"{SPACE}*{word}|{SPACE}+")
         self.surface = [self._surface(p, k, byte_ids, i) for i, (p, k) in enumerate(zip(self.pieces, kinds))]
         self.length = np.array(
             [1 if k == BYTE else len(p.encode()) if k == NORMAL else 0 for p, k in zip(self.pieces, kinds)]
@@ -253,6 +258,12 @@ class PieceModel:
         return [p for p in parts if p]
 
 
+@functools.lru_cache(maxsize=1)
+def _loaded(model: bytes) -> PieceModel:
+    """The model of this worker process, which keeps its remembered words from task to task."""
+    return PieceModel(model)
+
+
 def tokenize(docs: DataFrame, model: bytes, text: str = "text", key: str = "doc_id") -> DataFrame:
     """Encode every text and decode it again.
 
@@ -264,7 +275,7 @@ def tokenize(docs: DataFrame, model: bytes, text: str = "text", key: str = "doc_
     kind = docs.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = PieceModel(model)
+        own = _loaded(model)
         begin, end = (np.array([i], "<u4").tobytes() for i in (own.begin, own.end))
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
