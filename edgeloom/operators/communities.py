@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.operators.graph import graph_vertices, weighted_degree
+from edgeloom.operators.skew import splittable
 
 
 def exact_type(weight_type: str = "bigint") -> str:
@@ -72,7 +73,7 @@ def community_totals(edges: DataFrame, labels: DataFrame, weight: str = "weight"
         "id", F.coalesce(F.col("community"), own).alias("community"), "degree"
     )
     tot = lab.groupBy("community").agg(F.sum("degree").alias("total"))
-    return lab.join(tot, "community").select("id", "community", "degree", "total")
+    return lab.join(splittable(tot, "community"), "community").select("id", "community", "degree", "total")
 
 
 def _directed(edges: DataFrame, weight: str) -> DataFrame:

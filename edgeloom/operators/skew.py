@@ -54,3 +54,16 @@ def split_join(
     hot = rows.join(hot_keys, key, "left_semi").join(hot_values, key, how)
     cold = rows.join(hot_keys, key, "left_anti").join(values, key, how)
     return hot.unionByName(cold)
+
+
+def splittable(values: DataFrame, key: str) -> DataFrame:
+    """Aggregated ``values``, laid out so that a join on ``key`` can be split at run time.
+
+    An aggregate by ``key`` leaves its rows where the join needs them. The join
+    then has no shuffle of its own on that side, and adaptive execution can't
+    divide a partition with a hot key. Another layout in between gives it one,
+    at the price of moving one row per key.
+    """
+    columns = [c for c in values.columns if c != key]
+    moved = values.withColumnsRenamed({c: f"_{c}" for c in columns}).repartition(key, *[f"_{c}" for c in columns])
+    return moved.select(key, *[F.col(f"_{c}").alias(c) for c in columns])
