@@ -108,6 +108,16 @@ def edge_list_job(lines: DataFrame, out_dir: str, k: int = PRUNE_AT, **louvain_o
     return spark.createDataFrame(rows, "output string, path string, rows bigint")
 
 
+def triangle_prune_files(spark: SparkSession, path: str, out_dir: str, k: int = PRUNE_AT) -> DataFrame:
+    """``triangle_prune_job`` on the edge-list text files under ``path``."""
+    return triangle_prune_job(el.read_numbered_lines(spark, path), out_dir, k)
+
+
+def edge_list_files(spark: SparkSession, path: str, out_dir: str, k: int = PRUNE_AT, **louvain_options) -> DataFrame:
+    """``edge_list_job`` on the edge-list text files under ``path``."""
+    return edge_list_job(el.read_numbered_lines(spark, path), out_dir, k, **louvain_options)
+
+
 def community_detection_job(edges: DataFrame, out_dir: str, **options) -> DataFrame:
     """Merging Louvain on weighted edges; writes the community graph and members.
 

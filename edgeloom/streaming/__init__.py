@@ -1,7 +1,6 @@
 """Structured Streaming jobs: edge-list ingest and incremental interaction tables."""
 
 from edgeloom.streaming.ingest import (
-    compact,
     daily_strength_table,
     edge_table,
     quarantine_table,
@@ -13,7 +12,6 @@ from edgeloom.streaming.ingest import (
 )
 
 __all__ = [
-    "compact",
     "daily_strength_table",
     "edge_table",
     "quarantine_table",

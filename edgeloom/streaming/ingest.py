@@ -2,33 +2,119 @@
 
 Every stream here maintains a keyed table whose values are sums, minima and
 maxima, which merge associatively. Each micro-batch is reduced to one row per
-key and written, through ``foreachBatch``, to its own folder
-``<table>/deltas/batch=<id>`` in overwrite mode; the table is the merge of all
-deltas. That makes every batch idempotent: after a failure Spark replays the
-uncommitted batch with the same id and the same input files, and the replay
-replaces that batch's folder instead of adding to it, so a restart neither
-loses nor double-counts input. Progress (which files were read) lives in the
-query's checkpoint folder. ``compact`` folds the deltas into one snapshot.
+key and written to a fresh folder ``<table>/rows/batch-<id>-<attempt>``. After a
+failure Spark replays the uncommitted batch with the same id and the same
+files; readers take one complete attempt per batch, so nothing is lost or
+counted twice. Progress (which files were read) lives in the query's checkpoint
+folder.
+
+After ``fold_every`` batches the stream merges them into a snapshot,
+``<table>/rows/upto-<id>-<attempt>``. Readers use the newest snapshot and the
+batches after it, so their cost follows the table's size and not its history.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from edgeloom.sources.edge_lists import number_lines, quarantine_lines
 from edgeloom.plans.jobs import canonical_line_counts
+from edgeloom.sources.edge_lists import number_lines, quarantine_lines, without_return
 
 WEIGHTED_EDGE_SCHEMA = "src bigint, dst bigint, weight bigint, seen_at timestamp"
+QUARANTINE_SCHEMA = "file_name string, line_no bigint, line string, reason string"
+FOLD_EVERY = 16
 
 
-def _batch_writer(table_dir: str, reduce: Callable[[DataFrame], dict[str, DataFrame]]):
+@dataclass(frozen=True)
+class KeyedTable:
+    """Columns of a table that merges by key: types of the keys, aggregate and type of the values."""
+
+    keys: dict[str, str]
+    values: dict[str, tuple[str, str]]
+
+    @property
+    def schema(self) -> str:
+        kinds = self.keys | {name: kind for name, (_, kind) in self.values.items()}
+        return ", ".join(f"{name} {kind}" for name, kind in kinds.items())
+
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """One row per key."""
+        values = [F.expr(f"cast({how}({name}) as {kind})").alias(name) for name, (how, kind) in self.values.items()]
+        return rows.groupBy(*self.keys).agg(*values)
+
+
+EDGES = KeyedTable({"src": "bigint", "dst": "bigint"}, {"lines": ("sum", "bigint")})
+WEIGHTS = KeyedTable(
+    {"a": "bigint", "b": "bigint"},
+    {
+        "total_weight": ("sum", "bigint"),
+        "row_count": ("sum", "bigint"),
+        "first_seen": ("min", "timestamp"),
+        "last_seen": ("max", "timestamp"),
+    },
+)
+DAILY_STRENGTH = KeyedTable(
+    {"vertex_id": "bigint", "day": "date"}, {"strength": ("sum", "bigint"), "rows": ("sum", "bigint")}
+)
+
+
+def _file_system(spark: SparkSession, folder: str):
+    """The Hadoop path of ``folder``, its file system, and the class of paths."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    path = jvm_path(folder)
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm_path
+
+
+def current_folders(spark: SparkSession, folder: str, before: int | None = None) -> list[str]:
+    """The newest snapshot in ``folder`` and one complete attempt of every later batch.
+
+    With ``before``, only batches with a smaller id count.
+    """
+    path, files, jvm_path = _file_system(spark, folder)
+    found = {}
+    for status in files.listStatus(path) if files.exists(path) else []:
+        kind, _, rest = status.getPath().getName().partition("-")
+        batch_id = int(rest.partition("-")[0])
+        if (before is None or batch_id < before) and files.exists(jvm_path(status.getPath(), "_SUCCESS")):
+            found[kind, batch_id] = f"{folder}/{status.getPath().getName()}"
+    last = max((n for kind, n in found if kind == "upto"), default=-1)
+    return [p for (kind, n), p in sorted(found.items()) if n > last or (kind, n) == ("upto", last)]
+
+
+def _read(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
+def _batch_writer(table_dir: str, table: KeyedTable, reduce: Callable[[DataFrame], dict[str, DataFrame]], fold_every: int):
+    made: set[str] = set()  # folders written by this run, the only ones it deletes
+    replaced: list[str] = []
+
+    def save(df: DataFrame, name: str) -> None:
+        path = f"{table_dir}/{name}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        made.add(path)
+
+    def fold(spark: SparkSession, batch_id: int) -> None:
+        """Merge the batches before this one; they are committed and will not be replayed."""
+        folders = current_folders(spark, f"{table_dir}/rows", before=batch_id)
+        if len(folders) <= fold_every:
+            return
+        save(table.merge(_read(spark, folders, table.schema)), f"rows/upto-{batch_id - 1}")
+        for old in replaced:  # by the snapshot before, so that running readers can finish
+            path, files, _ = _file_system(spark, old)
+            files.delete(path, True)
+        replaced[:] = made.intersection(folders)
+
     def write(batch: DataFrame, batch_id: int) -> None:
+        fold(batch.sparkSession, batch_id)
         for name, df in reduce(batch).items():
-            df.write.mode("overwrite").parquet(f"{table_dir}/{name}/batch={batch_id}")
+            save(df, f"{name}/batch-{batch_id}")
 
     return write
 
@@ -37,10 +123,12 @@ def _run(
     stream: DataFrame,
     table_dir: str,
     checkpoint_dir: str,
+    table: KeyedTable,
     reduce: Callable[[DataFrame], dict[str, DataFrame]],
     available_now: bool,
+    fold_every: int,
 ) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(_batch_writer(table_dir, reduce)).option(
+    writer = stream.writeStream.foreachBatch(_batch_writer(table_dir, table, reduce, fold_every)).option(
         "checkpointLocation", checkpoint_dir
     )
     if available_now:
@@ -48,10 +136,9 @@ def _run(
     return writer.start()
 
 
-def merged_table(spark: SparkSession, folder: str, keys: list[str], aggs: list) -> DataFrame:
-    """Merge the delta folders under ``folder`` into one row per key."""
-    deltas = spark.read.option("basePath", folder).parquet(folder)
-    return deltas.groupBy(*keys).agg(*aggs)
+def merged_table(spark: SparkSession, table_dir: str, table: KeyedTable) -> DataFrame:
+    """The table kept under ``table_dir``, one row per key; empty if nothing has arrived."""
+    return table.merge(_read(spark, current_folders(spark, f"{table_dir}/rows"), table.schema))
 
 
 # Edge-list files arriving in a folder.
@@ -64,6 +151,7 @@ def start_edge_ingest(
     checkpoint_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Stream edge-list text files from ``source_dir`` into a canonical edge table.
 
@@ -78,27 +166,22 @@ def start_edge_ingest(
     )
 
     def reduce(batch: DataFrame) -> dict[str, DataFrame]:
-        lines = number_lines(batch)
         return {
-            "deltas": canonical_line_counts(lines),
-            "quarantine": quarantine_lines(lines),
+            "rows": canonical_line_counts(batch.select(without_return(F.col("value")).alias("line"))),
+            "quarantine": quarantine_lines(number_lines(batch)),
         }
 
-    return _run(stream, table_dir, checkpoint_dir, reduce, available_now)
+    return _run(stream, table_dir, checkpoint_dir, EDGES, reduce, available_now, fold_every)
 
 
 def edge_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The canonical edge table: ``src, dst, lines``."""
-    return merged_table(
-        spark, f"{table_dir}/deltas", ["src", "dst"], [F.sum("lines").cast("bigint").alias("lines")]
-    )
+    return merged_table(spark, table_dir, EDGES)
 
 
 def quarantine_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """Bad lines seen by the edge ingest stream."""
-    return spark.read.option("basePath", f"{table_dir}/quarantine").parquet(
-        f"{table_dir}/quarantine"
-    ).drop("batch")
+    return _read(spark, current_folders(spark, f"{table_dir}/quarantine"), QUARANTINE_SCHEMA)
 
 
 # Interaction rows arriving as Parquet files.
@@ -111,6 +194,7 @@ def start_weight_merge(
     checkpoint_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Upsert interaction rows into a table keyed by unordered pair ``a <= b``.
 
@@ -125,7 +209,7 @@ def start_weight_merge(
 
     def reduce(batch: DataFrame) -> dict[str, DataFrame]:
         return {
-            "deltas": batch.groupBy(
+            "rows": batch.groupBy(
                 F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")
             ).agg(
                 F.sum("weight").alias("total_weight"),
@@ -135,22 +219,12 @@ def start_weight_merge(
             )
         }
 
-    return _run(stream, table_dir, checkpoint_dir, reduce, available_now)
+    return _run(stream, table_dir, checkpoint_dir, WEIGHTS, reduce, available_now, fold_every)
 
 
 def weight_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The pair-keyed interaction table."""
-    return merged_table(
-        spark,
-        f"{table_dir}/deltas",
-        ["a", "b"],
-        [
-            F.sum("total_weight").cast("bigint").alias("total_weight"),
-            F.sum("row_count").cast("bigint").alias("row_count"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-        ],
-    )
+    return merged_table(spark, table_dir, WEIGHTS)
 
 
 def start_daily_strength(
@@ -160,6 +234,7 @@ def start_daily_strength(
     checkpoint_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Per-vertex interaction strength per UTC day, late rows included.
 
@@ -194,33 +269,17 @@ def start_daily_strength(
             ),
         )
         return {
-            "deltas": ends.groupBy("vertex_id", "day").agg(
+            "rows": ends.groupBy("vertex_id", "day").agg(
                 F.sum("w").alias("strength"), F.count(F.lit(1)).alias("rows")
             )
         }
 
-    return _run(stream, table_dir, checkpoint_dir, reduce, available_now)
+    return _run(stream, table_dir, checkpoint_dir, DAILY_STRENGTH, reduce, available_now, fold_every)
 
 
 def daily_strength_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """``vertex_id, day, strength, rows`` merged over all batches."""
-    return merged_table(
-        spark,
-        f"{table_dir}/deltas",
-        ["vertex_id", "day"],
-        [F.sum("strength").cast("bigint").alias("strength"), F.sum("rows").cast("bigint").alias("rows")],
-    )
-
-
-def compact(spark: SparkSession, table_dir: str, table: DataFrame, name: str = "snapshot") -> DataFrame:
-    """Write a merged table once as ``<table_dir>/<name>`` and return it.
-
-    Long-running streams call this between runs so readers scan one
-    snapshot instead of every delta.
-    """
-    path = f"{table_dir}/{name}"
-    table.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return merged_table(spark, table_dir, DAILY_STRENGTH)
 
 
 def run_to_completion(query: StreamingQuery, timeout_seconds: float | None = None) -> None:

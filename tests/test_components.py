@@ -1,6 +1,7 @@
 """Connected components against union-find."""
 
 import random
+from collections import Counter
 
 from edgeloom.operators.components import component_sizes, connected_components
 
@@ -34,6 +35,8 @@ def test_matches_union_find(spark):
     sizes = component_sizes(df).collect()
     assert sum(r.vertices for r in sizes) == len(got)
     assert {r.component for r in sizes} == set(got.values())
+    links = Counter(got[a] for a, _ in {(min(p), max(p)) for p in pairs if p[0] != p[1]})
+    assert {r.component: r.links for r in sizes} == {c: links[c] for c in got.values()}
 
 
 def test_empty_graph(spark):
