@@ -7,10 +7,9 @@ spans of the same kinds, such as a phone number without its country code or an
 address spelt ``name (at) host (dot) org``. Boosted trees score those proposals
 by format and context, and a threshold per generator selects the redactions.
 
-The trees learn from the texts themselves: a proposal that overlaps a valid
-strict match is an example of personal data, any other one is not. Proposals
-are counted by their binned features (at most a few thousand combinations), so
-all texts take part while the trees see a small weighted table.
+The trees learn from the labelled sentences below, whose proposals the strict
+patterns miss, since only such proposals need a decision. Features are binned, so
+every possible combination is scored once, and a proposal is looked up by its own.
 
 Positions come from splitting a text at the matches: the gaps' and the matches'
 lengths, in code points, add up to every match's start.
@@ -18,12 +17,13 @@ lengths, in code points, add up to every match's start.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
@@ -44,7 +44,68 @@ LOOSE = {
     "phone": r"(?<![0-9A-Za-z])\(?[0-9]{2,4}\)?[\x20.-]?[0-9]{3}[\x20.-][0-9]{4}(?![0-9A-Za-z])",
 }
 
-FEATURES = ("email", "digits", "separators", "brackets", "quoted", "joined")
+# Labelled sentences, made up; each holds one proposal, which is personal data or only looks like it.
+LABELLED = """
+yes  Call us on 555 123 4567 before noon.
+yes  Phone: (030) 555-0142, ask for the desk.
+yes  My mobile is 0171 555 0199 if you are late.
+yes  Tel. 030-555-0178
+yes  tel:212-555-0134
+yes  Fax 20 555 0110 and letters to the old address.
+yes  Telefon 089 555 0156, werktags bis vier.
+yes  Rufen Sie 0221-555-0187 an.
+yes  Vous pouvez appeler le 014 555 0123 demain.
+yes  Llame al 915 555 0165 por la tarde.
+yes  "contact": "415-555-0102"
+yes  Text me at 4155 550 1234 tonight.
+yes  They live in the north, (212) 555-0171, near the lake.
+yes  Maria, 646-555-0120, second floor
+yes  Reception 303.555.0144 and the back office
+yes  He wrote 503 555 0190 on the card.
+yes  (017)555-0113 is where she can be reached
+yes  Write to jane.roe (at) example (dot) org for a copy.
+yes  jroe[at]example[dot]com
+yes  Mail: info (at) mail.example.net
+yes  Ask sam_lee @ example.com about it.
+yes  jan-willem88 (at) example-shop.com answers within a day
+yes  "anna [at] example.org"
+yes  Contact: team2024 (at) example (dot) co (dot) uk
+no   Your order 555-123-4567 has left the store.
+no   Order no. (030) 555-0142 was paid.
+no   Invoice 212-555-0134 is due in May.
+no   Part number 303.555.0144 fits both models.
+no   ISBN 978 316 1484 is out of print.
+no   Serial 0171 555 0199, made in spring
+no   Rechnung 089 555 0156 vom Montag
+no   Facture 014 555 0123 du lundi
+no   Pedido 915 555 0165 enviado
+no   The ticket 415-555-0102 was closed.
+no   "id": "646-555-0120"
+no   Tracking code 4155 550 1234 shows no change.
+no   https://shop.example/p/503-555-0190
+no   release-212.555.0134/notes
+no   between 10 000 2000 and more units
+no   Rows 12 345 6789 of the table are empty.
+no   sums of 45 200 1000 were reported
+no   We bought 12 @ 3.50 each.
+no   Sold 200 @ 14.25 this morning
+no   lots of 5 @ 1.999 and less
+no   filled 1000 @ 101.375 at noon
+no   It runs 8 @ 2.4 on this board.
+"""
+
+# What the number after such a word is: a way to reach someone, or a name for a thing.
+REACH_WORDS = (
+    "tel|phone|fon|call|ring|mobile|mobil|cell|handy|fax|text|sms|contact|reach|ruf|anruf|appel|portable|llam|movil|móvil"
+)
+THING_WORDS = (
+    "order|invoice|part|isbn|issn|serial|ticket|track|code|id|ref|item|account|case|model|version|bestell|rechnung|"
+    "artikel|konto|commande|facture|article|compte|pedido|factura|cuenta|art[ií]culo"
+)
+LAST_WORD = rf"(?is)^.*(?<!\p{{L}})(?:({REACH_WORDS})|({THING_WORDS}))"
+CONTEXT_LENGTH = 30
+
+FEATURES = ("email", "digits", "separators", "brackets", "quoted", "joined", "reach", "thing")
 SCORE_DIGITS = 1000
 
 
@@ -55,9 +116,9 @@ class SpanModel:
     scores: dict[str, float]
     thresholds: dict[str, float]
 
-    def accepted_cells(self) -> list[str]:
-        kind_of = lambda cell: "email" if cell.startswith("1") else "phone"
-        return sorted(c for c, s in self.scores.items() if s >= self.thresholds[kind_of(c)])
+    def accepted_cells(self, kind: str) -> list[str]:
+        mark = "1" if kind == "email" else "0"
+        return sorted(c for c, s in self.scores.items() if c.startswith(mark) and s >= self.thresholds[kind])
 
 
 def _located(text: Column, pattern: str, possible: Column) -> Column:
@@ -144,6 +205,8 @@ def _describer(kind: str, text: Column):
         marks = F.length(F.regexp_replace(match, r"[^\x20.-]", ""))
         before = F.when(x["s"] > 0, F.substring(text, x["s"], F.lit(1))).otherwise(F.lit(" "))
         after = F.substring(text, x["e"] + 1, F.lit(1))
+        start = F.greatest(x["s"] - CONTEXT_LENGTH, F.lit(0))
+        context = F.substring(text, start + 1, x["s"] - start)
         flag = lambda c: F.when(c, "1").otherwise("0")
         cell = F.concat_ws(
             ",",
@@ -153,6 +216,7 @@ def _describer(kind: str, text: Column):
             flag(match.rlike(r"[(\[]")),
             flag(before.isin('"', "'", "=") | after.isin('"', "'")),
             flag(before.rlike(r"[.,:/-]") | after.rlike(r"[:/-]")),
+            *[flag(F.regexp_extract(context, LAST_WORD, group) != "") for group in (1, 2)],
         )
         return F.struct(F.lit(kind).alias("kind"), x["s"].alias("s"), x["e"].alias("e"), cell.alias("cell"))
 
@@ -174,42 +238,45 @@ def _scan(docs: DataFrame, text: str) -> DataFrame:
     )
 
 
-def fit(docs: DataFrame, text: str = "text", precision: float = 0.9, trees: int = 5) -> SpanModel:
-    """Learn which proposals are personal data from all of ``docs``.
+def _every_cell() -> list[str]:
+    """The names of all combinations of binned features."""
+    flags, context = ("0", "1"), ("0,0", "1,0", "0,1")
+    phone, email = (("0",), range(9, 12)), (("1",), range(13))
+    return [
+        ",".join(map(str, cell))
+        for kind, digits in (phone, email)
+        for cell in itertools.product(kind, digits, range(5), flags, flags, flags, context)
+    ]
+
+
+def fit(spark: SparkSession, precision: float = 0.9, trees: int = 5) -> SpanModel:
+    """Learn which proposals are personal data from the labelled sentences.
 
     A kind's threshold is the lowest score at which the proposals above it reach
-    ``precision``. With no examples of both classes nothing is added.
+    ``precision``.
     """
-    cells = (
-        _scan(docs.select(text), text)
-        .select(F.explode("_proposed").alias("p"))
-        .groupBy("p.cell")
-        .agg(F.count_if(F.col("p.known")).alias("yes"), F.count_if(~F.col("p.known")).alias("no"))
-        .collect()
-    )
-    none = SpanModel({}, {"email": 2.0, "phone": 2.0})
-    if not sum(r["yes"] for r in cells) or not sum(r["no"] for r in cells):
-        return none
-    spark = docs.sparkSession
-    rows = [
-        (r["cell"], *map(float, r["cell"].split(",")), float(label), float(r[name]))
-        for r in cells
-        for label, name in ((1, "yes"), (0, "no"))
-        if r[name]
-    ]
+    lines = [line.split(maxsplit=1) for line in LABELLED.strip().split("\n")]
+    sentences = spark.createDataFrame([(float(label == "yes"), text) for label, text in lines], "label double, text string")
+    found = _scan(sentences.coalesce(1), "text").select("label", F.explode("_proposed.cell").alias("cell")).collect()
     names = [f"f_{x}" for x in FEATURES]
-    table = spark.createDataFrame(rows, ["cell", *names, "label", "weight"]).coalesce(1)
-    table = VectorAssembler(inputCols=names, outputCol="features").transform(table)
-    model = GBTClassifier(maxIter=trees, maxDepth=3, weightCol="weight", seed=1, maxMemoryInMB=16).fit(table)
-    scored = model.transform(table).select("cell", vector_to_array("probability")[1].alias("score")).distinct()
-    scores = {r["cell"]: round(r["score"] * SCORE_DIGITS) / SCORE_DIGITS for r in scored.collect()}
+    assemble = VectorAssembler(inputCols=names, outputCol="features").transform
+
+    def table(rows: list[tuple[str, float]]) -> DataFrame:
+        values = [(cell, *map(float, cell.split(",")), label) for cell, label in rows]
+        return assemble(spark.createDataFrame(values, ["cell", *names, "label"]).coalesce(1))
+
+    known = table([(r["cell"], r["label"]) for r in found])
+    model = GBTClassifier(maxIter=trees, maxDepth=3, seed=1, maxMemoryInMB=16).fit(known)
+    scored = model.transform(table([(cell, 0.0) for cell in _every_cell()]))
+    scored = scored.select("cell", vector_to_array("probability")[1].alias("score")).collect()
+    scores = {r["cell"]: round(r["score"] * SCORE_DIGITS) / SCORE_DIGITS for r in scored}
     thresholds = {}
     for kind, mark in (("email", "1"), ("phone", "0")):
-        own = sorted(((scores[r["cell"]], r["yes"], r["no"]) for r in cells if r["cell"].startswith(mark)), reverse=True)
-        thresholds[kind], yes, no = 2.0, 0, 0
-        for i, (score, y, n) in enumerate(own):
-            yes, no = yes + y, no + n
-            if (i + 1 == len(own) or own[i + 1][0] < score) and yes >= precision * (yes + no):
+        own = sorted(((scores[r["cell"]], r["label"]) for r in found if r["cell"].startswith(mark)), reverse=True)
+        thresholds[kind], yes = 2.0, 0.0
+        for i, (score, label) in enumerate(own, 1):
+            yes += label
+            if (i == len(own) or own[i][0] < score) and yes >= precision * i:
                 thresholds[kind] = score
     return SpanModel(scores, thresholds)
 
@@ -229,9 +296,8 @@ def find_spans(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFra
 
     scanned = _scan(docs, text)
     base = F.concat(*[F.transform(f"_{kind}", entry(kind)) for kind in KINDS])
-    accepted = model.accepted_cells()
-    chosen = lambda kind: lambda p: ~p["known"] & (p["kind"] == kind) & p["cell"].isin(accepted)
-    added = [F.transform(F.filter("_proposed", chosen(kind)), entry(kind)) for kind in LOOSE] if accepted else []
+    chosen = lambda kind: lambda p: ~p["known"] & (p["kind"] == kind) & p["cell"].isin(model.accepted_cells(kind))
+    added = [F.transform(F.filter("_proposed", chosen(kind)), entry(kind)) for kind in LOOSE]
     out = scanned.withColumn("base_spans", F.array_sort(base))
     out = out.withColumn("spans", F.array_sort(F.concat("base_spans", *added)))
     return out.drop("_body", "_numeric", "_proposed", *[f"_{k}" for k in KINDS])

@@ -52,7 +52,7 @@ def _listed(spans: Column) -> Column:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and spans of the personal data in every document."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = personal_data.find_spans(docs, personal_data.fit(docs))
+    found = personal_data.find_spans(docs, personal_data.fit(spark))
     count = lambda kind: F.size(F.filter("base_spans", lambda x: x["kind"] == kind)).cast("long")
     return found.select(
         "doc_id",
