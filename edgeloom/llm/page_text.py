@@ -29,6 +29,17 @@ LABELLED = """
  1  25 0.40  30 0.10   3 0.00  yes
  1   4 0.00   0 0.00   0 0.00  yes
  1 150 0.05   1 0.00   8 0.00  yes
+ 1  30 0.60  40 0.00  40 0.00  yes
+ 1  10 0.65  25 0.00   6 0.00  yes
+ 1  20 0.20   3 1.00  40 0.00  yes
+ 1   9 0.30   3 1.00   8 0.00  yes
+ 1   8 0.00  40 0.00   0 0.00  yes
+ 1  16 0.10  12 0.00   1 0.00  yes
+ 1  12 1.00  60 0.00  14 1.00  no
+ 1  14 1.00  12 1.00  50 0.00  no
+ 1  30 0.95  80 0.00   0 0.00  no
+ 1   8 1.00   9 1.00   7 1.00  no
+ 1  12 1.00  40 0.00  40 0.00  no
 -1   1 1.00   1 1.00   1 1.00  no
 -1  12 0.00   1 1.00  15 0.00  no
 -1  80 0.00  10 0.00  12 0.00  no
@@ -36,6 +47,14 @@ LABELLED = """
 -1   6 0.00  90 0.00   0 0.00  no
 -1 200 0.00   3 0.00  40 0.00  no
 -1  35 0.00   2 1.00  50 0.00  no
+-1  24 0.00   3 0.00   0 0.00  no
+-1  26 0.00  50 0.00   3 1.00  no
+-1  26 0.00   4 0.00   0 0.00  no
+-1  60 0.00  12 0.00   0 0.00  no
+-1 150 0.00  70 0.00   2 0.00  no
+-1  45 0.00   1 1.00   4 0.00  no
+-1  30 0.30  20 0.00   3 1.00  no
+-1  90 0.05  40 0.00   5 0.00  no
  0  70 0.00  10 0.00  55 0.00  yes
  0  40 0.10  60 0.00  35 0.05  yes
  0  90 0.05   2 1.00  40 0.00  yes
@@ -45,6 +64,14 @@ LABELLED = """
  0  10 0.00   1 1.00  70 0.00  yes
  0  30 0.20  20 0.00  28 0.00  yes
  0  65 0.25   3 0.50   4 0.50  yes
+ 0  23 0.00  40 0.00   4 1.00  yes
+ 0  24 0.05   4 0.00   0 0.00  yes
+ 0  28 0.00  12 0.00  14 0.00  yes
+ 0  50 0.00  20 0.00   5 0.00  yes
+ 0  20 0.20   3 1.00  20 0.00  yes
+ 0  60 0.00  12 1.00  40 0.00  yes
+ 0  24 0.00   8 1.00   3 0.00  yes
+ 0  25 0.20  12 1.00   0 0.00  yes
  0   1 1.00   1 1.00   1 1.00  no
  0   2 1.00   1 1.00  70 0.00  no
  0   3 0.00   2 1.00   2 1.00  no
