@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from edgeloom.llm import (
     benchmark_overlap,
+    chat_format,
+    hard_negatives,
     language,
     near_copies,
     nearest,
@@ -23,6 +25,7 @@ from edgeloom.llm import (
     sharding,
     toxicity,
     warc,
+    whitening,
 )
 from edgeloom.session import read_table
 
@@ -132,3 +135,51 @@ def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item and how closely it matches."""
     documents, items = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
     return benchmark_overlap.find_overlaps(documents, items)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's whitened coordinates along up to 16 components, one row each."""
+    offset = lambda v: F.transform(v, lambda x: x + 1_000_000)
+    vectors = read_table(spark, tables_dir, "embeddings").select(
+        "vec_id", offset(nearest.quantised(F.col("embedding"), 64)).alias("vector")
+    )
+    model = whitening.fit(vectors)
+    explained = F.array(*[F.lit(e) for e in model.explained]).cast("array<double>")
+    white = whitening.whiten(vectors, model).withColumn("deviation", model.deviation(F.col("vector")))
+    return white.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def formatted_chats(conversations: DataFrame) -> DataFrame:
+    """Digests of every conversation's turns and trainable replies, read back from its training examples."""
+    examples = chat_format.reply_examples(conversations)
+    masked = chat_format.trainable_text(F.col("text"), F.col("loss_start"), F.col("loss_chars"))
+    read = examples.withColumn("said", F.struct("example", masked.alias("text"))).groupBy("conv_id").agg(
+        F.max_by("text", "example").alias("longest"),
+        F.sort_array(F.collect_list("said")).alias("said"),
+        F.sum(F.length("text").cast("long")).alias("formatted_chars"),
+    )
+    turns = read.withColumn("turns", chat_format.read_turns(F.col("longest")))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    said = F.array_join(F.transform("said", lambda x: x["text"]), "")
+    return turns.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(said).cast("long").alias("loss_chars"),
+        F.sha2(said, 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def mined_negatives(vectors: DataFrame) -> DataFrame:
+    """Up to five hard negatives for each of up to five positives of every hundredth vector (vec_id, label, embedding)."""
+    whole = vectors.select("vec_id", "label", nearest.quantised(F.col("embedding")).alias("vector"))
+    return hard_negatives.mine(whole, F.col("vec_id") % 100 == 0)
