@@ -32,6 +32,11 @@ def weighted_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "weighted_edges").select("src", "dst", "weight")
 
 
+def interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``src, dst, weight, seen_at`` interaction rows."""
+    return read_table(spark, tables_dir, "weighted_edges").select("src", "dst", "weight", "seen_at")
+
+
 def edge_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``file_name, line_no, line`` rows of edge-list text."""
     return read_table(spark, tables_dir, "edge_lines").select("file_name", "line_no", "line")
