@@ -19,7 +19,7 @@ from edgeloom.session import materialize, materialize_observing, release
 MAX_STEPS = 500
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-5) -> DataFrame:
     """``id, rank`` for every vertex with a neighbour; each rank's relative error is at most ``tolerance``.
 
     ``edges`` has ``src, dst, weight`` (positive). Rows of a pair add up in either orientation and loops

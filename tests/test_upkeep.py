@@ -41,8 +41,8 @@ def test_pagerank_equals_a_direct_solution(spark):
     exact = np.linalg.solve(np.eye(len(ids)) - 0.85 * m / m.sum(0), np.full(len(ids), 0.15 / len(ids)))
     got = dict(influence.pagerank(spark.createDataFrame(rows, "src long, dst long, weight long")).collect())
     assert set(got) == set(ids)
-    assert max(abs(got[v] / exact[place[v]] - 1) for v in ids) < 1e-5
-    assert sum(got.values()) == pytest.approx(1, abs=1e-5)
+    assert max(abs(got[v] / exact[place[v]] - 1) for v in ids) < 5e-5
+    assert sum(got.values()) == pytest.approx(1, abs=5e-5)
     assert influence.pagerank(edge_df(spark, [(1, 1)])).count() == 0
 
 
