@@ -115,8 +115,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of every document; labels of a third of the documents are held out from learning."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", _crc_share(3, 1).alias("held_out"))
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.where("not held_out").join(labels, "doc_id"))
+    labels = read_table(spark, tables_dir, "labels").where(~_crc_share(3, 1))
+    model = toxicity.fit(docs, labels)
     rated = toxicity.rate(docs, model).drop("text")
     return rated.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BITS = 18
@@ -36,6 +36,7 @@ HARD_WORDS = 2000
 PASSES = 4
 BOUND = 3.0
 TELLING_WORDS = 3
+MORE_OFTEN = 10.0
 REMEMBERED_WORDS = 400_000
 EDGES = "".join(c for c in map(chr, range(33, 192)) if not c.isalnum())
 
@@ -152,21 +153,27 @@ def _share_holding(texts: list[set[str]]) -> np.ndarray:
     return out / len(texts)
 
 
+def _much_more_often(toxic: int, toxic_texts: int, clean: int, clean_texts: int) -> bool:
+    """Whether toxic texts hold a word far more often than clean ones, beyond chance; a few wrong labels don't matter."""
+    return not clean or (toxic - toxic**0.5) / toxic_texts > MORE_OFTEN * clean / clean_texts
+
+
 def train(texts: list[set[str]], labels: list[int]) -> ToxicityModel:
     """Learn from the word sets of labelled texts; one label alone gives that label's score to every text."""
     toxic = [t for t, y in zip(texts, labels) if y and t]
     clean = [t for t, y in zip(texts, labels) if not y and t]
     if not toxic or not clean:
         return ToxicityModel(np.zeros(1 << BITS), 0.0, np.array([0, 0, 5.0 if toxic else -5.0]))
-    in_clean = Counter(w for t in clean for w in t)
-    suspects = [sorted(w for w in t if w not in in_clean) for t in toxic]
+    in_clean, in_toxic = (Counter(w for t in group for w in t) for group in (clean, toxic))
+    suspicious = {w for w, n in in_toxic.items() if _much_more_often(n, len(toxic), in_clean[w], len(clean))}
+    suspects = [sorted(t & suspicious) for t in toxic]
 
     share_toxic, share_clean = (_share_holding(group) for group in (toxic, clean))
     surprise = np.maximum(0, share_toxic - share_clean) / np.sqrt(share_clean + 5 / len(clean))
     first = ToxicityModel(surprise, 0.0, np.zeros(3))
 
     rng = np.random.default_rng(5)
-    harmless = sorted(in_clean)
+    harmless = sorted(w for w in in_clean if w not in suspicious)
     usual = [harmless[i] for i in rng.permutation(len(harmless))[:USUAL_WORDS]]
     model, hard = first, []
     for _ in range(PASSES):
@@ -196,20 +203,23 @@ def train(texts: list[set[str]], labels: list[int]) -> ToxicityModel:
     return ToxicityModel(model.table, model.constant, calibration)
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "toxic") -> ToxicityModel:
-    """Learn from about ``TEXTS_PER_LABEL`` texts of each label (1 or 0), chosen by hash; null labels are left out."""
-    rows = labelled.select(F.col(text).alias("t"), F.col(label).cast("int").alias("y")).where("y in (0, 1)")
-    counts = {r["y"]: r["count"] for r in rows.groupBy("y").count().collect()}
-    share = [min(1.0, TEXTS_PER_LABEL / counts.get(y, 1)) for y in (0, 1)]
-    draw = F.pmod(F.xxhash64("t"), F.lit(1_000_000)) / 1_000_000
+def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id") -> ToxicityModel:
+    """Learn from the labelled texts among ``docs``.
+
+    ``labels`` has ``key`` and ``label`` (1 or 0; others are left out). At most ``TEXTS_PER_LABEL`` rows of each label are
+    chosen by a hash of the id, from the labels alone; only those texts are read.
+    """
+    order = Window.partitionBy("y").orderBy(F.xxhash64("id"), "id")
+    known = labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("y")).where("y in (0, 1) and id is not null")
+    chosen = known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= TEXTS_PER_LABEL).select("id", "y")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = ["\n".join(sorted(words_of(t.as_py()))) for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.string()), batch.column(1)], ["words", "y"])
 
-    sample = rows.where(draw < F.when(F.col("y") == 1, share[1]).otherwise(share[0]))
-    found = sorted(tuple(r) for r in sample.mapInArrow(split, "words string, y int").collect())
+    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("t")).join(F.broadcast(chosen), "id").select("t", "y")
+    found = sorted(tuple(r) for r in texts.mapInArrow(split, "words string, y int").distinct().collect())
     return train([set(w.split("\n")) - {""} for w, _ in found], [y for _, y in found])
 
 
