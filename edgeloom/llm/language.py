@@ -65,7 +65,7 @@ class LanguageModel:
 def fit(labelled: DataFrame, text: str = "text", label: str = "lang") -> LanguageModel:
     """Learn from about ``TEXTS_PER_LANGUAGE`` texts of each language, chosen by hash.
 
-    Rows without a label or a text are left out. With no rows at all every later
+    A text that occurs very often is learnt from once. Rows without a label or a text are left out. With no rows at all every later
     prediction is ``und``.
     """
     rows = labelled.select(F.col(text).alias("t"), F.col(label).alias("l")).where("l is not null and t is not null")
@@ -83,7 +83,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "lang") -> Languag
                 held = [np.packbits(row > 0).tobytes() for row in presence(part.column(0).to_pylist())]
                 yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary()), part.column(1)], ["held", "l"])
 
-    sample = rows.where(draw < share[F.col("l")]).mapInArrow(bits, "held binary, l string").collect()
+    sample = rows.where(draw < share[F.col("l")]).mapInArrow(bits, "held binary, l string").distinct().collect()
     sample.sort(key=lambda r: (r["l"], bytes(r["held"])))
     held = np.unpackbits(np.frombuffer(b"".join(bytes(r["held"]) for r in sample), np.uint8).reshape(len(sample), -1), axis=1)
     held = held.astype(np.float32)
