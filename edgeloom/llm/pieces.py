@@ -13,10 +13,10 @@ Words repeat, so each worker remembers the ids of a bounded number of them.
 
 from __future__ import annotations
 
-import functools
 import heapq
 import math
 import re
+import sys
 import struct
 from collections.abc import Iterator
 
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 SPACE = "\u2581"
 LETTERS = "A-Za-z\u00c0-\u024f\u0370-\u052f"  # Latin, Greek and Cyrillic, as in a regular expression
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
 SHORT_WORD = 48
 
 
@@ -258,10 +258,16 @@ class PieceModel:
         return [p for p in parts if p]
 
 
-@functools.lru_cache(maxsize=1)
 def _loaded(model: bytes) -> PieceModel:
-    """The model of this worker process, which keeps its remembered words from task to task."""
-    return PieceModel(model)
+    """The model of this worker process, which keeps its remembered words from task to task.
+
+    It is kept with the interpreter, because this module's own names reach a worker anew with every task.
+    """
+    models = vars(sys).setdefault("_piece_models", {})
+    if model not in models:
+        models.clear()
+        models[model] = PieceModel(model)
+    return models[model]
 
 
 def tokenize(docs: DataFrame, model: bytes, text: str = "text", key: str = "doc_id") -> DataFrame:
