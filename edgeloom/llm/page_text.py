@@ -91,17 +91,25 @@ BLOCKS = frozenset(
     "tr ul".split()
 )
 CONTAINERS = frozenset("article aside details dialog div footer form header main menu nav section ul ol table".split())
-OUTSIDE = frozenset("aside dialog footer form menu nav".split())
+OUTSIDE = frozenset("aside dialog footer menu nav".split())
 OUTSIDE_NAMES = frozenset(
     "ad ads adbox advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus "
     "footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted related share "
     "sharing sidebar social sponsor sponsored subscribe teaser toolbar widget".split()
 )
 
+WHOLE_PAGE = -2  # a place outside the article, unless an article or main element lies inside
+LAYOUT_WORDS = frozenset("content elementor has no with".split())
+WRAPPERS = frozenset("container inner wrap wrapper".split())
+
+ATTRIBUTES = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|object|select|textarea|button|title|math)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
+    r"|<(script|style|textarea|title)\b.*?(?:</\1\s*>|\Z)"
+    rf"|<(noscript|template|iframe|object)\b{ATTRIBUTES}(?<!/)>.*?</\2\s*>"
+    # An element that was never closed ends at the latest where the next paragraph or part begins.
+    rf"|<(svg|math|select|button)\b{ATTRIBUTES}(?<!/)>(?:(?!<(?:p|div|h[1-6]|article|main|section)\b).)*?</\3\s*>"
+    rf"|<(?P<closes>/?)(?P<name>[a-z][a-z0-9:-]*+)(?P<attributes>{ATTRIBUTES})>"
     r"|<[/!?a-z][^>]*+(?:>|\Z)",
     re.S | re.I,
 )
@@ -144,11 +152,19 @@ def is_main(tree, features: tuple[float, ...]) -> bool:
     return tree
 
 
-def _named_outside(attributes: str) -> bool:
+def _named_place(attributes: str) -> int:
+    """-1 if a class, id or role names a part outside the article, ``WHOLE_PAGE`` if only that part's wrapper, else 0."""
+    place = 0
     for names in NAMES.findall(attributes):
-        if OUTSIDE_NAMES & set(re.split(r"[\s_-]+", "".join(names).lower())):
-            return True
-    return False
+        for name in "".join(names).lower().split():
+            words = re.split("[_-]+", name)
+            found = OUTSIDE_NAMES & set(words)
+            if words[0] in LAYOUT_WORDS:  # such as content-sidebar-wrap, which holds both
+                found -= {"sidebar", "widget"}
+            if found and not WRAPPERS & set(words):
+                return -1
+            place = WHOLE_PAGE if found else place
+    return place
 
 
 def text_blocks(page: str) -> list[tuple[int, str, float]]:
@@ -175,9 +191,9 @@ def text_blocks(page: str) -> list[tuple[int, str, float]]:
             if in_link:
                 linked.append(piece)
         at = token.end()
-        name = (token[3] or "").lower()
+        name, closes = (token["name"] or "").lower(), token["closes"]
         if name == "a":
-            in_link = not token[2]
+            in_link = not closes
             linked.append(" ")
         elif name == "br":
             parts.append(" ")
@@ -185,20 +201,23 @@ def text_blocks(page: str) -> list[tuple[int, str, float]]:
             close()
             if name not in CONTAINERS:
                 continue
-            if token[2]:
+            if closes:
                 depth = max((i for i, (n, _) in enumerate(open_parts) if n == name), default=0)
                 if depth:
                     del open_parts[depth:]
                 continue
             place = open_parts[-1][1]
-            if name in OUTSIDE or _named_outside(token[4]) or (name == "header" and place != 1):
+            named = _named_place(token["attributes"])
+            if place == -1 or named == -1 or name in OUTSIDE or (name == "header" and place != 1):
                 place = -1
-            elif name in ("article", "main") and place != -1:
+            elif name in ("article", "main"):
                 place, marked = 1, True
+            elif named or (name == "form" and len(open_parts) > 1):  # a form right in the body may hold the whole page
+                place = WHOLE_PAGE
             open_parts.append((name, place))
     parts.append(page[at:])
     close()
-    return [(place or -marked, text, links) for place, text, links in blocks]
+    return [(max(place, -1) or -marked, text, links) for place, text, links in blocks]
 
 
 def main_text(page: str, tree) -> str:
