@@ -209,9 +209,14 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "to
     ``labels`` has ``key`` and ``label`` (1 or 0; others are left out). At most ``TEXTS_PER_LABEL`` rows of each label are
     chosen by a hash of the id, from the labels alone; only those texts are read.
     """
-    order = Window.partitionBy("y").orderBy(F.xxhash64("id"), "id")
     known = labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("y")).where("y in (0, 1) and id is not null")
-    chosen = known.withColumn("n", F.row_number().over(order)).where(F.col("n") <= TEXTS_PER_LABEL).select("id", "y")
+    counts = {r["y"]: r["count"] for r in known.groupBy("y").count().collect()}
+    # Twice the wanted share is drawn first, so that few ids are ranked, however many labels there are.
+    drawn = [min(1.0, 2 * TEXTS_PER_LABEL / counts.get(y, 1)) for y in (0, 1)]
+    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / (1 << 40)
+    some = known.where(draw < F.when(F.col("y") == 1, drawn[1]).otherwise(drawn[0]))
+    order = Window.partitionBy("y").orderBy(draw, "id")
+    chosen = some.withColumn("n", F.row_number().over(order)).where(F.col("n") <= TEXTS_PER_LABEL).select("id", "y")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
