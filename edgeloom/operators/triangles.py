@@ -354,41 +354,40 @@ def k_truss(edges: DataFrame, s: int = 10) -> DataFrame:
         size = kept_size
 
 
-def approx_triangle_count(edges: DataFrame, rate: float = 0.5, seed: int = 17) -> DataFrame:
-    """Estimate of the total triangle count from a Bernoulli sample of links.
-
-    Each link is kept with probability ``rate``
-    (by a hash of the link and ``seed``, so reruns agree). For each sampled link
-    the exact number of common neighbours is counted through its
-    lower-degree endpoint, and ``T = sum / (3 rate)``, an unbiased estimate whose
-    cost scales with ``rate``. At a rate of 1 the count is exact.
-    """
-    pairs = simple_pairs(edges)
+def _sampled_supports(pairs: DataFrame, degrees: DataFrame, share: float, seed: int) -> DataFrame:
+    """One row: number ``n`` of triangles on a sample of links, and the sum of their squares per link, ``squares``."""
     buckets = 1 << 30
-    threshold = round(rate * buckets)
-    sampled = pairs.where(
-        F.pmod(F.xxhash64("src", "dst", F.lit(seed)), F.lit(buckets)) < F.lit(threshold)
-    )
-    deg = link_degrees(pairs)
-    adj = pairs.select(
-        F.inline(
-            F.array(
-                F.struct(F.col("src").alias("a"), F.col("dst").alias("w")),
-                F.struct(F.col("dst").alias("a"), F.col("src").alias("w")),
-            )
-        )
-    )
-    s = sampled.join(deg.select(F.col("id").alias("src"), F.col("degree").alias("d1")), "src").join(
-        deg.select(F.col("id").alias("dst"), F.col("degree").alias("d2")), "dst"
-    )
+    drawn = F.pmod(F.xxhash64("src", "dst", F.lit(seed)), F.lit(buckets)) < F.lit(round(share * buckets))
+    end = lambda name, d: degrees.select(F.col("id").alias(name), F.col("degree").alias(d))
+    links = pairs.where(drawn).join(end("src", "d1"), "src").join(end("dst", "d2"), "dst")
     low_src = (F.col("d1") < F.col("d2")) | ((F.col("d1") == F.col("d2")) & (F.col("src") < F.col("dst")))
-    s = s.select(
+    links = links.select(
         F.when(low_src, F.col("src")).otherwise(F.col("dst")).alias("a"),
         F.when(low_src, F.col("dst")).otherwise(F.col("src")).alias("b"),
     )
-    wedges = s.join(adj, "a").where(F.col("w") != F.col("b"))
-    closed = wedges.join(
-        adj.select(F.col("a").alias("b"), F.col("w")), ["b", "w"], "left_semi"
-    )
-    total = closed.agg(F.count(F.lit(1)).alias("n"))
-    return total.select((F.col("n") / F.lit(3.0 * threshold / buckets)).cast("double").alias("triangles_estimate"))
+    ends = F.array(F.struct(F.col("src").alias("a"), F.col("dst").alias("w")), F.struct(F.col("dst").alias("a"), F.col("src").alias("w")))
+    adjacent = pairs.select(F.inline(ends))
+    wedges = links.join(adjacent, "a").where("w != b")
+    closed = wedges.join(adjacent.withColumnRenamed("a", "b"), ["b", "w"], "left_semi")
+    supports = closed.groupBy("a", "b").agg(F.count("*").cast("double").alias("t"))
+    return supports.agg(F.coalesce(F.sum("t"), F.lit(0.0)).alias("n"), F.coalesce(F.sum(F.col("t") * F.col("t")), F.lit(0.0)).alias("squares"))
+
+
+def approx_triangle_count(edges: DataFrame, error: float = 0.1, seed: int = 17) -> DataFrame:
+    """Estimate of the total triangle count within ``error`` (relative), from a sample of links.
+
+    One rule holds at every size: the sample, drawn by a hash of the link and ``seed``, starts with 1 link in 16 and grows
+    fourfold until its standard error is at most a quarter of ``error``, or all links are in it and the count is exact. For
+    each sampled link the exact number of common neighbours is counted through its lower-degree endpoint.
+    """
+    pairs = materialize(simple_pairs(edges), "links")
+    degrees = materialize(link_degrees(pairs), "degrees")
+    for share in (1 / 16, 1 / 4, 1.0):
+        seen = _sampled_supports(pairs, degrees, share, seed).head()
+        estimate = seen["n"] / (3 * share)
+        deviation = ((1 - share) * seen["squares"]) ** 0.5 / (3 * share)
+        if estimate and deviation <= estimate * error / 4:
+            break
+    release(pairs)
+    release(degrees)
+    return edges.sparkSession.createDataFrame([(float(estimate),)], "triangles_estimate double")

@@ -153,6 +153,12 @@ def edge_ingest_job(lines: DataFrame, out_dir: str) -> DataFrame:
     return lines.sparkSession.read.parquet(f"{out_dir}/edges")
 
 
+def edge_list_with_quarantine(lines: DataFrame, out_dir: str) -> DataFrame:
+    """The valid edges of ``lines``; ``out_dir/quarantine`` gets the bad lines, replacing those of an earlier run."""
+    el.quarantine_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return el.parse_edge_lines(lines)
+
+
 def node_table_job(records: DataFrame, out_dir: str) -> DataFrame:
     """Typed node table ``out_dir/nodes`` and the records without a usable id."""
     nd.quarantined_records(records).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
@@ -202,8 +208,8 @@ def node_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_edge_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid edges of the edge-list lines table, as written."""
-    return el.parse_edge_lines(tables.edge_lines(spark, tables_dir))
+    """Valid edges of the edge-list lines table, as written; bad lines go to a quarantine folder."""
+    return edge_list_with_quarantine(tables.edge_lines(spark, tables_dir), scratch_path(spark, "edge-list-read"))
 
 
 READ_EDGE_LIST_SQL = """

@@ -1,5 +1,6 @@
 """Structured Streaming jobs: edge-list ingest and incremental interaction tables."""
 
+from edgeloom.streaming.bursts import bursts, start_bursts
 from edgeloom.streaming.ingest import (
     daily_strength_table,
     edge_table,
@@ -12,10 +13,12 @@ from edgeloom.streaming.ingest import (
 )
 
 __all__ = [
+    "bursts",
     "daily_strength_table",
     "edge_table",
     "quarantine_table",
     "run_to_completion",
+    "start_bursts",
     "start_daily_strength",
     "start_edge_ingest",
     "start_weight_merge",

@@ -80,3 +80,19 @@ def test_weight_merge_and_daily_strength(spark, small_tables):
     st.run_to_completion(st.start_daily_strength(spark, source, daily, scratch_path(spark, "p2"), files_per_batch=2))
     total = st.daily_strength_table(spark, daily).agg(F.sum("strength")).collect()[0][0]
     assert total == 2 * rows.agg(F.sum("weight")).collect()[0][0]
+
+
+def test_late_rows_join_bursts_across_a_restart(spark):
+    source, table, progress = (scratch_path(spark, name) for name in ("arrivals", "bursts", "progress"))
+    day = lambda n: f"timestamp_micros({n} * 86400000000L)"
+
+    def arrive(*rows):
+        parts = [f"SELECT {a}L AS src, {b}L AS dst, {w}L AS weight, {day(d)} AS seen_at" for a, b, w, d in rows]
+        spark.sql(" UNION ALL ".join(parts)).coalesce(1).write.mode("append").parquet(source)
+        st.run_to_completion(st.start_bursts(spark, source, table, progress))
+        rows = spark.read.parquet(table).selectExpr("a", "b", "unix_date(date(started))", "unix_date(date(ended))", "rows", "weight")
+        return sorted(map(tuple, rows.collect()))
+
+    assert arrive((1, 2, 1, 100), (2, 1, 2, 130), (2, 1, 2, 130), (5, 5, 1, 7)) == [(1, 2, 100, 100, 1, 1), (1, 2, 130, 130, 2, 4), (5, 5, 7, 7, 1, 1)]
+    assert arrive((1, 2, 8, 115), (1, 2, 1, 60)) == [(1, 2, 60, 60, 1, 1), (1, 2, 100, 130, 4, 13), (5, 5, 7, 7, 1, 1)]
+    assert st.bursts(spark.read.parquet(source)).count() == 3

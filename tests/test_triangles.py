@@ -3,6 +3,8 @@
 import itertools
 import random
 
+import pytest
+
 from edgeloom.operators import triangles as t
 
 from helpers import complete
@@ -98,11 +100,16 @@ def test_k_truss_matches_brute_force(spark):
     assert got == expected and got
 
 
-def test_approx_triangle_count_within_ten_percent(spark):
-    pairs = random_graph(3, n=60, p=0.3)
+@pytest.mark.parametrize("seed", [3, 4, 5])
+def test_approx_triangle_count_within_ten_percent(spark, seed):
+    pairs = random_graph(seed, n=90, p=0.3)
     _, sup = brute_support(pairs)
     exact = sum(sup.values()) / 3
-    est = t.approx_triangle_count(plain(spark, pairs), rate=0.5).collect()[0].triangles_estimate
-    assert abs(est - exact) <= 0.1 * exact
-    exact_run = t.approx_triangle_count(plain(spark, pairs), rate=1.0).collect()[0].triangles_estimate
-    assert exact_run == exact
+    estimate = lambda **options: t.approx_triangle_count(plain(spark, pairs), **options).collect()[0].triangles_estimate
+    assert abs(estimate() - exact) <= 0.1 * exact
+    assert estimate(error=0) == pytest.approx(exact)
+
+
+@pytest.mark.parametrize("pairs,exact", [([(1, 2), (2, 3), (3, 1)], 1), ([(1, 2), (2, 3)], 0), ([(1, 1)], 0)])
+def test_approx_triangle_count_of_tiny_graphs_is_exact(spark, pairs, exact):
+    assert t.approx_triangle_count(plain(spark, pairs)).collect()[0].triangles_estimate == exact

@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from edgeloom.operators import influence, suggestions, upkeep
+from edgeloom.operators import influence, mix, reach, suggestions, upkeep
 from edgeloom.operators.positions import with_position
 from edgeloom.plans import upkeep_reports as ur
 from edgeloom.session import scratch_path
@@ -127,3 +127,34 @@ def test_directory_quarantines_records_and_replaces_the_table(spark):
         got = {r["community"]: tuple(r)[1:] for r in ur.publish_directory(stored, edge_df(spark, pairs), records, out).collect()}
         assert got == {7: (4, 2, 3, "Zoe", "g-0", 1), 8: (1, 5, 0, None, None, 0)}
         assert [r["node_id"] for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["x"]
+
+
+def test_reach_is_close_to_exact_counts(spark):
+    pairs = hub_graph(5, 900) + [(7000, 7000)]
+    near = defaultdict(set)
+    for a, b in pairs:
+        near[a] |= {a, b}
+        near[b] |= {a, b}
+    exact, within = {}, {v: {v} for v in near}
+    for step in (1, 2, 3):
+        within = {v: set().union(*(near[u] for u in own)) for v, own in within.items()}
+        exact |= {(v, step): len(own) for v, own in within.items()}
+    got = {(r["id"], r["steps"]): r["reach"] for r in reach.vertex_reach(edge_df(spark, pairs)).collect()}
+    assert set(got) == set(exact) and all(got[v, 1] == exact[v, 1] for v in near)
+    assert max(abs(got[k] / exact[k] - 1) for k in exact) < 0.15
+    assert all(got[v, 1] <= got[v, 2] <= got[v, 3] for v in near)
+
+
+def test_kinds_are_taken_as_of_the_day(spark):
+    records = spark.createDataFrame(
+        [("1", "Bot ", "2026-01-10"), ("1", "person", "10/03/2026"), ("1", "org", "2026-03-10T23:59:59Z"), ("1", "", "2026-05-01"),
+         ("2", "unknown", "2026-01-01"), ("2", "hub", "2026-01-01"), ("3", "hub", "2026-02-30"), ("x", "hub", "2026-01-01")],
+        "node_id string, kind string, joined string",
+    ).selectExpr("*", "'' AS name", "'' AS group_code", "'' AS note")
+    rows = [(1, 2, "2026-01-09"), (2, 1, "2026-01-10"), (1, 3, "2026-03-09"), (1, 1, "2026-03-10"), (1, 2, "2026-05-01")]
+    edges = spark.createDataFrame(rows, "src long, dst long, t string").selectExpr("src", "dst", "2L AS weight", "CAST(t AS timestamp) AS seen_at")
+    got = sorted((str(r[0]), *tuple(r)[1:]) for r in mix.interaction_mix(edges, records).collect())
+    assert got == [
+        ("2026-01-01", "bot", "hub", 1, 2), ("2026-01-01", "hub", "unknown", 1, 2), ("2026-03-01", "bot", "unknown", 1, 2),
+        ("2026-03-01", "org", "org", 1, 2), ("2026-05-01", "hub", "unknown", 1, 2),
+    ]
