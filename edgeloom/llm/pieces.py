@@ -16,8 +16,8 @@ from __future__ import annotations
 import heapq
 import math
 import re
-import sys
 import struct
+import sys
 from collections.abc import Iterator
 
 import numpy as np
