@@ -160,10 +160,10 @@ def _by_pair(per_pair: DataFrame) -> DataFrame:
 
 def edge_triangle_count(edges: DataFrame) -> DataFrame:
     """Triangles through each distinct row ``(src, dst)``, ``src != dst``, zero included."""
-    support = _by_pair(link_support(simple_pairs(edges)))
-    return _distinct_rows(edges).join(support, ["_a", "_b"]).select(
-        "src", "dst", F.col("support").alias("triangles")
-    )
+    rows = materialize(_distinct_rows(edges), "distinct-rows")  # stored, so that the input is computed once
+    support = link_support(rows.select(F.col("_a").alias("src"), F.col("_b").alias("dst")).distinct())
+    result = rows.join(_by_pair(support), ["_a", "_b"]).select("src", "dst", F.col("support").alias("triangles"))
+    return _keep(result, [rows, support], "triangle-counts")
 
 
 def triangle_support_filter(counts: DataFrame, k: int = 10, column: str = "triangles") -> DataFrame:
