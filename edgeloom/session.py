@@ -16,12 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings the operators are designed around: adaptive execution re-plans
 # joins and coalesces partitions at run time, and skew-join handling splits a
-# partition that holds a hub vertex or a giant community.
+# partition that holds a hub vertex or a giant community. The state of streams
+# goes to RocksDB, so that it may outgrow the executors' memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 

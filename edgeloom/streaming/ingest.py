@@ -1,22 +1,16 @@
-"""Structured Streaming ingest of edge-list files and interaction rows.
-
-Every stream here maintains a keyed table whose values are sums, minima and
-maxima, which merge associatively. Each micro-batch is reduced to one row per
-key and written to a fresh folder ``<table>/rows/batch-<id>-<attempt>``. After a
-failure Spark replays the uncommitted batch with the same id and the same
-files; readers take one complete attempt per batch, so nothing is lost or
-counted twice. Progress (which files were read) lives in the query's checkpoint
-folder.
-
-After ``fold_every`` batches the stream merges them into a snapshot,
-``<table>/rows/upto-<id>-<attempt>``. Readers use the newest snapshot and the
-batches after it, so their cost follows the table's size and not its history.
+"""Tables that grow with a stream: edge-list files and interaction rows.
+
+Spark keeps the running totals of every key in the stream's state. Each micro-batch
+appends the new totals of the keys it touched to a Parquet folder, with the batch's
+number, and readers take the latest totals of each key. A batch that is replayed after a
+failure appends the same totals once more, so nothing is lost or counted twice.
+
+With very many keys, keep the state on the executors' disks: see the state store setting in
+``edgeloom.session.RECOMMENDED_CONF``.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,122 +22,56 @@ from edgeloom.sources.edge_lists import number_lines, quarantine_lines, without_
 
 WEIGHTED_EDGE_SCHEMA = "src bigint, dst bigint, weight bigint, seen_at timestamp"
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, line string, reason string"
-FOLD_EVERY = 16
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """Columns of a table that merges by key: types of the keys, aggregate and type of the values."""
+class TotalsTable:
+    """Columns of a table of running totals, as lists of names and types."""
 
-    keys: dict[str, str]
-    values: dict[str, tuple[str, str]]
+    keys: str
+    values: str
 
     @property
     def schema(self) -> str:
-        kinds = self.keys | {name: kind for name, (_, kind) in self.values.items()}
-        return ", ".join(f"{name} {kind}" for name, kind in kinds.items())
-
-    def merge(self, rows: DataFrame) -> DataFrame:
-        """One row per key."""
-        values = [F.expr(f"cast({how}({name}) as {kind})").alias(name) for name, (how, kind) in self.values.items()]
-        return rows.groupBy(*self.keys).agg(*values)
-
-
-EDGES = KeyedTable({"src": "bigint", "dst": "bigint"}, {"lines": ("sum", "bigint")})
-WEIGHTS = KeyedTable(
-    {"a": "bigint", "b": "bigint"},
-    {
-        "total_weight": ("sum", "bigint"),
-        "row_count": ("sum", "bigint"),
-        "first_seen": ("min", "timestamp"),
-        "last_seen": ("max", "timestamp"),
-    },
-)
-DAILY_STRENGTH = KeyedTable(
-    {"vertex_id": "bigint", "day": "date"}, {"strength": ("sum", "bigint"), "rows": ("sum", "bigint")}
-)
+        return f"{self.keys}, {self.values}, batch bigint"
 
+    def latest(self, spark: SparkSession, folder: str) -> DataFrame:
+        """One row per key: the totals after the last batch that touched it."""
+        keys, values = ([column.split()[0] for column in part.split(", ")] for part in (self.keys, self.values))
+        rows = spark.read.schema(self.schema).parquet(folder)
+        return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("last")).select(*keys, "last.*")
 
-def _file_system(spark: SparkSession, folder: str):
-    """The Hadoop path of ``folder``, its file system, and the class of paths."""
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    path = jvm_path(folder)
-    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm_path
 
+EDGES = TotalsTable("src bigint, dst bigint", "lines bigint")
+WEIGHTS = TotalsTable(
+    "a bigint, b bigint", "total_weight bigint, row_count bigint, first_seen timestamp, last_seen timestamp"
+)
+DAILY_STRENGTH = TotalsTable("vertex_id bigint, day date", "strength bigint, rows bigint")
 
-def current_folders(spark: SparkSession, folder: str, before: int | None = None) -> list[str]:
-    """The newest snapshot in ``folder`` and one complete attempt of every later batch.
 
-    With ``before``, only batches with a smaller id count.
-    """
-    path, files, jvm_path = _file_system(spark, folder)
-    found = {}
-    for status in files.listStatus(path) if files.exists(path) else []:
-        kind, _, rest = status.getPath().getName().partition("-")
-        batch_id = int(rest.partition("-")[0])
-        if (before is None or batch_id < before) and files.exists(jvm_path(status.getPath(), "_SUCCESS")):
-            found[kind, batch_id] = f"{folder}/{status.getPath().getName()}"
-    last = max((n for kind, n in found if kind == "upto"), default=-1)
-    return [p for (kind, n), p in sorted(found.items()) if n > last or (kind, n) == ("upto", last)]
-
-
-def _read(spark: SparkSession, folders: list[str], schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
-
-
-def _batch_writer(table_dir: str, table: KeyedTable, reduce: Callable[[DataFrame], dict[str, DataFrame]], fold_every: int):
-    made: set[str] = set()  # folders written by this run, the only ones it deletes
-    replaced: list[str] = []
-
-    def save(df: DataFrame, name: str) -> None:
-        path = f"{table_dir}/{name}-{uuid.uuid4().hex[:12]}"
-        df.write.parquet(path)
-        made.add(path)
-
-    def fold(spark: SparkSession, batch_id: int) -> None:
-        """Merge the batches before this one; they are committed and will not be replayed."""
-        folders = current_folders(spark, f"{table_dir}/rows", before=batch_id)
-        if len(folders) <= fold_every:
-            return
-        save(table.merge(_read(spark, folders, table.schema)), f"rows/upto-{batch_id - 1}")
-        for old in replaced:  # by the snapshot before, so that running readers can finish
-            path, files, _ = _file_system(spark, old)
-            files.delete(path, True)
-        replaced[:] = made.intersection(folders)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        fold(batch.sparkSession, batch_id)
-        for name, df in reduce(batch).items():
-            save(df, f"{name}/batch-{batch_id}")
-
-    return write
-
-
-def _run(
-    stream: DataFrame,
-    table_dir: str,
-    checkpoint_dir: str,
-    table: KeyedTable,
-    reduce: Callable[[DataFrame], dict[str, DataFrame]],
-    available_now: bool,
-    fold_every: int,
-) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(_batch_writer(table_dir, table, reduce, fold_every)).option(
-        "checkpointLocation", checkpoint_dir
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+def _start(rows: DataFrame, write, progress: str, available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", progress)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def _keep_totals(totals: DataFrame, table: TotalsTable, folder: str, progress: str, available_now: bool) -> StreamingQuery:
+    """Append each batch's changed ``totals`` to ``folder``."""
+    totals.sparkSession.createDataFrame([], table.schema).write.mode("ignore").parquet(folder)
 
+    def append(batch: DataFrame, number: int) -> None:
+        batch.withColumn("batch", F.lit(number).cast("bigint")).write.mode("append").parquet(folder)
 
-def merged_table(spark: SparkSession, table_dir: str, table: KeyedTable) -> DataFrame:
-    """The table kept under ``table_dir``, one row per key; empty if nothing has arrived."""
-    return table.merge(_read(spark, current_folders(spark, f"{table_dir}/rows"), table.schema))
+    return _start(totals, append, progress, available_now)
 
 
 # Edge-list files arriving in a folder.
 
 
+def _arriving_lines(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
+    files = spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("lineSep", "\n").text(source_dir)
+    return files.select("value", F.col("_metadata").alias("meta"))
+
+
 def start_edge_ingest(
     spark: SparkSession,
     source_dir: str,
@@ -151,42 +79,43 @@ def start_edge_ingest(
     checkpoint_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
-    fold_every: int = FOLD_EVERY,
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Stream edge-list text files from ``source_dir`` into a canonical edge table.
 
-    Valid lines add to ``lines`` of their ``src <= dst`` pair; bad lines go to
-    ``<table_dir>/quarantine`` with file name, line number and reason.
+    Valid lines add to ``lines`` of their ``src <= dst`` pair. A second query over the same
+    files lists the bad lines with file name, line number and reason.
     """
-    stream = (
-        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        .option("lineSep", "\n")
-        .text(source_dir)
-        .select("value", F.col("_metadata").alias("meta"))
-    )
+    lines = _arriving_lines(spark, source_dir, files_per_batch)
+    counts = canonical_line_counts(lines.select(without_return(F.col("value")).alias("line")))
+    counting = _keep_totals(counts, EDGES, f"{table_dir}/edges", f"{checkpoint_dir}/edges", available_now)
+
+    bad = f"{table_dir}/quarantine"
+    spark.createDataFrame([], QUARANTINE_SCHEMA).write.mode("ignore").parquet(bad)
 
-    def reduce(batch: DataFrame) -> dict[str, DataFrame]:
-        return {
-            "rows": canonical_line_counts(batch.select(without_return(F.col("value")).alias("line"))),
-            "quarantine": quarantine_lines(number_lines(batch)),
-        }
+    def quarantine(batch: DataFrame, _: int) -> None:
+        quarantine_lines(number_lines(batch)).write.mode("append").parquet(bad)
 
-    return _run(stream, table_dir, checkpoint_dir, EDGES, reduce, available_now, fold_every)
+    return [counting, _start(lines, quarantine, f"{checkpoint_dir}/quarantine", available_now)]
 
 
 def edge_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The canonical edge table: ``src, dst, lines``."""
-    return merged_table(spark, table_dir, EDGES)
+    return EDGES.latest(spark, f"{table_dir}/edges")
 
 
 def quarantine_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Bad lines seen by the edge ingest stream."""
-    return _read(spark, current_folders(spark, f"{table_dir}/quarantine"), QUARANTINE_SCHEMA)
+    """Bad lines seen by the edge ingest stream, each once even if its batch was replayed."""
+    rows = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{table_dir}/quarantine")
+    return rows.dropDuplicates(["file_name", "line_no"])
 
 
 # Interaction rows arriving as Parquet files.
 
 
+def _arriving_interactions(spark: SparkSession, source_dir: str, files_per_batch: int) -> DataFrame:
+    return spark.readStream.schema(WEIGHTED_EDGE_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+
+
 def start_weight_merge(
     spark: SparkSession,
     source_dir: str,
@@ -194,37 +123,25 @@ def start_weight_merge(
     checkpoint_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
-    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Upsert interaction rows into a table keyed by unordered pair ``a <= b``.
 
     Accumulates total weight, row count and first and last sighting; late
     rows count like any other.
     """
-    stream = (
-        spark.readStream.schema(WEIGHTED_EDGE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
+    rows = _arriving_interactions(spark, source_dir, files_per_batch)
+    totals = rows.groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).agg(
+        F.sum("weight").alias("total_weight"),
+        F.count(F.lit(1)).alias("row_count"),
+        F.min("seen_at").alias("first_seen"),
+        F.max("seen_at").alias("last_seen"),
     )
-
-    def reduce(batch: DataFrame) -> dict[str, DataFrame]:
-        return {
-            "rows": batch.groupBy(
-                F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")
-            ).agg(
-                F.sum("weight").alias("total_weight"),
-                F.count(F.lit(1)).alias("row_count"),
-                F.min("seen_at").alias("first_seen"),
-                F.max("seen_at").alias("last_seen"),
-            )
-        }
-
-    return _run(stream, table_dir, checkpoint_dir, WEIGHTS, reduce, available_now, fold_every)
+    return _keep_totals(totals, WEIGHTS, table_dir, checkpoint_dir, available_now)
 
 
 def weight_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The pair-keyed interaction table."""
-    return merged_table(spark, table_dir, WEIGHTS)
+    return WEIGHTS.latest(spark, table_dir)
 
 
 def start_daily_strength(
@@ -234,7 +151,6 @@ def start_daily_strength(
     checkpoint_dir: str,
     files_per_batch: int = 1,
     available_now: bool = True,
-    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     """Per-vertex interaction strength per UTC day, late rows included.
 
@@ -242,52 +158,34 @@ def start_daily_strength(
     arrives, so no watermark drops anything; a loop counts twice toward its
     vertex's strength and once toward its row count.
     """
-    stream = (
-        spark.readStream.schema(WEIGHTED_EDGE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
+    # Whole UTC days since the epoch, independent of the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("seen_at") / F.lit(86_400_000_000)).cast("int"))
+    end = lambda vertex, weight: F.struct(F.col(vertex).alias("vertex_id"), weight.alias("w"))
+    weight = F.col("weight")
+    ends = F.when(F.col("src") == F.col("dst"), F.array(end("src", weight * 2))).otherwise(
+        F.array(end("src", weight), end("dst", weight))
     )
-
-    def reduce(batch: DataFrame) -> dict[str, DataFrame]:
-        # Whole UTC days since the epoch, independent of the session time zone.
-        day = F.date_from_unix_date(
-            F.floor(F.unix_micros("seen_at") / F.lit(86_400_000_000)).cast("int")
-        )
-        loop = F.col("src") == F.col("dst")
-        ends = batch.select(
-            day.alias("day"),
-            F.inline(
-                F.when(
-                    loop,
-                    F.array(F.struct(F.col("src").alias("vertex_id"), (F.col("weight") * 2).alias("w"))),
-                ).otherwise(
-                    F.array(
-                        F.struct(F.col("src").alias("vertex_id"), F.col("weight").alias("w")),
-                        F.struct(F.col("dst").alias("vertex_id"), F.col("weight").alias("w")),
-                    )
-                )
-            ),
-        )
-        return {
-            "rows": ends.groupBy("vertex_id", "day").agg(
-                F.sum("w").alias("strength"), F.count(F.lit(1)).alias("rows")
-            )
-        }
-
-    return _run(stream, table_dir, checkpoint_dir, DAILY_STRENGTH, reduce, available_now, fold_every)
+    totals = (
+        _arriving_interactions(spark, source_dir, files_per_batch)
+        .select(day.alias("day"), F.inline(ends))
+        .groupBy("vertex_id", "day")
+        .agg(F.sum("w").alias("strength"), F.count(F.lit(1)).alias("rows"))
+    )
+    return _keep_totals(totals, DAILY_STRENGTH, table_dir, checkpoint_dir, available_now)
 
 
 def daily_strength_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """``vertex_id, day, strength, rows`` merged over all batches."""
-    return merged_table(spark, table_dir, DAILY_STRENGTH)
-
-
-def run_to_completion(query: StreamingQuery, timeout_seconds: float | None = None) -> None:
-    """Wait for an available-now query to finish and surface its failure, if any."""
-    if timeout_seconds is None:
-        query.awaitTermination()
-    else:
-        query.awaitTermination(timeout_seconds)
-    exc = query.exception()
-    if exc is not None:
-        raise RuntimeError(f"stream failed: {exc}")
+    """``vertex_id, day, strength, rows`` after all batches so far."""
+    return DAILY_STRENGTH.latest(spark, table_dir)
+
+
+def run_to_completion(queries: StreamingQuery | list[StreamingQuery], timeout_seconds: float | None = None) -> None:
+    """Wait for available-now queries to finish and surface the failure of any."""
+    for query in queries if isinstance(queries, list) else [queries]:
+        if timeout_seconds is None:
+            query.awaitTermination()
+        else:
+            query.awaitTermination(timeout_seconds)
+        exc = query.exception()
+        if exc is not None:
+            raise RuntimeError(f"stream failed: {exc}")

@@ -36,20 +36,20 @@ def test_edge_ingest_restart_neither_loses_nor_repeats(spark):
     assert bad == [("a.txt", 4, "too_few_tokens")]
 
 
-def test_snapshots_replace_batches_and_a_replayed_batch_counts_once(spark):
+def test_a_replayed_batch_counts_once(spark):
     source, table, progress = (scratch_path(spark, name) for name in ("src", "table", "progress"))
     # Made-up edge-list files: every one names the link 1-2 once, and a link of its own.
     write_files(source, {f"{i}.txt": f"1 2\n{i} {i}\r\nbad\n" for i in range(10, 18)})
-    run = lambda: st.run_to_completion(st.start_edge_ingest(spark, source, table, progress, fold_every=2))
+    run = lambda: st.run_to_completion(st.start_edge_ingest(spark, source, table, progress, files_per_batch=2))
     expected = [(1, 2, 8), *((i, i, 1) for i in range(10, 18))]
     run()
-    folders = os.listdir(f"{local(table)}/rows")
-    assert len(folders) < 8 and any(f.startswith("upto-") for f in folders)
     assert sorted(tuple(r) for r in st.edge_table(spark, table).collect()) == expected
-    for name in ("7", ".7.crc"):  # as if the run had stopped between writing its last batch and committing it
-        os.remove(f"{local(progress)}/commits/{name}")
+    written = spark.read.parquet(f"{table}/edges").count()
+    for query in ("edges", "quarantine"):
+        for name in ("3", ".3.crc"):  # as if the run had stopped between writing its last batch and committing it
+            os.remove(f"{local(progress)}/{query}/commits/{name}")
     run()
-    assert len([f for f in os.listdir(f"{local(table)}/rows") if f.startswith("batch-7-")]) == 2
+    assert spark.read.parquet(f"{table}/edges").count() == written + 3
     assert sorted(tuple(r) for r in st.edge_table(spark, table).collect()) == expected
     assert st.quarantine_table(spark, table).count() == 8
 
