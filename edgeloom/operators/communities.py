@@ -359,7 +359,7 @@ def community_peers(labels: DataFrame) -> DataFrame:
     quadratic in the size of the largest community.
     """
     lists = labels.groupBy("community").agg(F.sort_array(F.collect_set("id")).alias("peers"))
-    return labels.select("id", "community").join(lists, "community").select("id", "community", "peers")
+    return labels.select("id", "community").join(splittable(lists, "community"), "community").select("id", "community", "peers")
 
 
 def final_communities(level1: DataFrame, level2: DataFrame) -> DataFrame:

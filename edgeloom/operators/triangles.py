@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions.pairs import both_ends
 from edgeloom.operators.graph import neighbors, simple_pairs
-from edgeloom.operators.skew import DEFAULT_MAX_KEYS, heavy_keys, split_join
+from edgeloom.operators.skew import DEFAULT_MAX_KEYS, heavy_keys, split_join, splittable
 from edgeloom.session import materialize, release
 
 def link_degrees(pairs: DataFrame) -> DataFrame:
@@ -264,13 +264,12 @@ def edge_neighborhoods(edges: DataFrame) -> DataFrame:
     size is the sum of squared degrees; prefer ``common_neighbors`` or
     ``edge_triangle_count`` when only the intersection is needed.
     """
-    nb = neighbors(edges, simple=True)
+    lists = neighbors(edges, simple=True)
     rows = edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-    return rows.join(
-        nb.select(F.col("id").alias("src"), F.col("neighbors").alias("src_neighbors")), "src"
-    ).join(nb.select(F.col("id").alias("dst"), F.col("neighbors").alias("dst_neighbors")), "dst").select(
-        "src", "dst", "src_neighbors", "dst_neighbors"
-    )
+    for end in ("src", "dst"):
+        own = lists.select(F.col("id").alias(end), F.col("neighbors").alias(f"{end}_neighbors"))
+        rows = rows.join(splittable(own, end), end)  # a hub's rows are divided over tasks
+    return rows.select("src", "dst", "src_neighbors", "dst_neighbors")
 
 
 def global_triangle_count(edges: DataFrame) -> DataFrame:

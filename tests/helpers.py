@@ -45,6 +45,28 @@ def duckdb_rows(tables_dir: str, sql: str):
     return con.execute(sql).fetchall()
 
 
+def rows_and_plan_with_tiny_partitions(df):
+    """Rows and final plan of ``df`` when a few kilobytes already count as a large partition."""
+    conf = df.sparkSession.conf
+    low = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",  # else so few rows come from one task, which can't be split
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {key: conf.get(key, None) for key in low}
+    for key, value in low.items():
+        conf.set(key, value)
+    try:
+        df = df.select("*")  # planned anew, under these settings
+        return df.collect(), df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
+
 
 def edge_df(spark, pairs, weight=1):
     rows = [(a, b, weight if not isinstance(weight, dict) else weight[(a, b)]) for a, b in pairs]

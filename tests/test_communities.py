@@ -2,7 +2,7 @@
 
 from edgeloom.operators import communities as c
 
-from helpers import complete, edge_df
+from helpers import complete, edge_df, rows_and_plan_with_tiny_partitions
 
 
 def labels(spark, mapping):
@@ -72,25 +72,14 @@ def test_smallest_id_can_be_proposed(spark):
 def test_a_dominant_community_is_split_over_tasks(spark):
     edges = spark.range(40_000).selectExpr("id AS src", "id + 1 AS dst", "1L AS weight")
     lab = spark.range(40_001).selectExpr("id", "if(id % 10 < 8, 0, id) AS community")
-    low = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",  # else so few rows come from one task, which can't be split
-        "spark.sql.shuffle.partitions": "16",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
-    }
-    before = {key: spark.conf.get(key, None) for key in low}
-    for key, value in low.items():
-        spark.conf.set(key, value)
-    try:
-        totals = c.community_totals(edges, lab)
-        rows = totals.collect()
-        plan = totals._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    rows, plan = rows_and_plan_with_tiny_partitions(c.community_totals(edges, lab))
     assert "SortMergeJoin(skew=true)" in plan
     expected = sum(2 - (i in (0, 40_000)) for i in range(40_001) if i % 10 < 8)
     assert len(rows) == 40_001 and {r.total for r in rows if r.community == 0} == {expected}
+
+
+def test_a_dominant_list_is_joined_in_several_tasks(spark):
+    labels = spark.range(20_000).selectExpr("id", "if(id < 4000, 0, id) AS community")
+    sizes = c.community_peers(labels).selectExpr("sum(size(peers))", "count(*)")
+    rows, plan = rows_and_plan_with_tiny_partitions(sizes)
+    assert "SortMergeJoin(skew=true)" in plan and tuple(rows[0]) == (4000 * 4000 + 16_000, 20_000)

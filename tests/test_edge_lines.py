@@ -1,12 +1,14 @@
 """Edge-list grammar, readers, writers and quarantine."""
 
+import csv
 import os
+import random
 
 from pyspark.sql import functions as F
 
 from edgeloom.sources import edge_lists as el
 from edgeloom.sources import writers as wr
-from edgeloom.sources.csv_tables import read_csv_tables, table_name_for
+from edgeloom.sources.csv_tables import one_record_per_line, read_csv_table, read_csv_tables, table_name_for
 from edgeloom.session import scratch_path
 
 from helpers import local
@@ -127,6 +129,31 @@ def test_csv_tables_are_named_by_file_and_read_as_text(spark):
     assert all(t.simpleString() == "string" for _, t in [(f.name, f.dataType) for f in spark.table("people").schema])
 
 
+def test_csv_files_without_breaks_in_fields_are_divided(spark, tmp_path):
+    rows = [[str(i), f'say "{i}", twice', ""] for i in range(5000)]
+    for name, end in (("plain", "\n"), ("returns", "\r\n")):
+        with open(tmp_path / name, "w", newline="") as f:
+            csv.writer(f, lineterminator=end).writerows([["id", "note", "none"], *rows])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for name in ("plain", "returns"):
+            table = read_csv_table(spark, str(tmp_path / name))
+            assert table.select(F.spark_partition_id()).distinct().count() > 3
+            assert sorted((r.id, r.note, r.none) for r in table.collect()) == sorted((i, note, None) for i, note, _ in rows)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_lines_that_leave_a_field_open_are_noticed(spark, tmp_path):
+    rng = random.Random(3)
+    for i in range(40):  # made-up fields of awkward characters
+        fields = ["".join(rng.choice('a",\n') for _ in range(rng.randrange(5))) for _ in range(3)]
+        with open(tmp_path / f"{i}.csv", "w", newline="") as f:
+            csv.writer(f, lineterminator="\n").writerow(fields)
+        assert one_record_per_line(spark, str(tmp_path / f"{i}.csv")) == ("\n" not in "".join(fields)), fields
+
+
 def test_only_line_feeds_end_lines(spark, tmp_path):
     (tmp_path / "links.txt").write_bytes(b"1\r2\n3 4\r\n")
     assert [r.line for r in el.read_text_lines(spark, str(tmp_path)).collect()] == ["1\r2", "3 4"]

@@ -7,7 +7,7 @@ import pytest
 
 from edgeloom.operators import triangles as t
 
-from helpers import complete
+from helpers import complete, rows_and_plan_with_tiny_partitions
 
 
 def plain(spark, pairs):
@@ -113,3 +113,10 @@ def test_approx_triangle_count_within_ten_percent(spark, seed):
 @pytest.mark.parametrize("pairs,exact", [([(1, 2), (2, 3), (3, 1)], 1), ([(1, 2), (2, 3)], 0), ([(1, 1)], 0)])
 def test_approx_triangle_count_of_tiny_graphs_is_exact(spark, pairs, exact):
     assert t.approx_triangle_count(plain(spark, pairs)).collect()[0].triangles_estimate == exact
+
+
+def test_a_hubs_neighborhood_is_joined_in_several_tasks(spark):
+    edges = spark.range(12_000).selectExpr("if(id < 3000, 0, id) AS src", "id + 20000 AS dst")
+    sizes = t.edge_neighborhoods(edges).selectExpr("sum(size(src_neighbors))", "sum(size(dst_neighbors))")
+    rows, plan = rows_and_plan_with_tiny_partitions(sizes)
+    assert "SortMergeJoin(skew=true)" in plan and tuple(rows[0]) == (3000 * 3000 + 9000, 12_000)
