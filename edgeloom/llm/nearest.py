@@ -77,13 +77,13 @@ def best_in_block(
 def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """The ``k`` candidates with the highest inner product for every query.
 
-    Both inputs have ``vec_id`` and ``vector`` (whole numbers); null vectors take no
+    Both inputs have ``vec_id`` and ``vector`` (whole numbers); rows where either is null take no
     part, and a vector's missing last components count as 0. A query never finds
     its own id. Of a repeated query id one row (the least vector) asks; repeated
     candidates count each. Returns query_id, rank, vec_id and score.
     """
-    queries = queries.where("vector is not null").groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    candidates = candidates.where("vector is not null").select("vec_id", "vector")
+    queries = queries.where("vec_id is not null and vector is not null").groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    candidates = candidates.where("vec_id is not null and vector is not null").select("vec_id", "vector")
     n_blocks = max(LEAST_BLOCKS, candidates.count() // CANDIDATES_PER_BLOCK)
     n_query_blocks = -(-queries.count() // QUERIES_PER_BLOCK) or 1
     block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")

@@ -309,8 +309,8 @@ def redact(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:
     Of overlapping spans the one that starts first is named, and the text up to
     the last end is replaced. A null text stays null.
     """
-    columns = docs.columns
-    found = find_spans(docs.select("*", F.col(text).alias("_whole")), model, "_whole")
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("_whole"))  # its own columns can't clash with spans
+    found = find_spans(rows, model, "_whole")
     body = F.col("_whole")
     piece = lambda a, b: F.when(b > a, F.substring(body, a + 1, b - a)).otherwise("")
     done = F.aggregate(
@@ -327,4 +327,4 @@ def redact(docs: DataFrame, model: SpanModel, text: str = "text") -> DataFrame:
         lambda acc: F.concat(acc["out"], piece(acc["at"], F.length(body))),
     )
     clean = F.when(F.size("spans") > 0, done).otherwise(body)
-    return found.withColumn(text, clean).select(*[F.col(f"`{c}`") for c in columns])
+    return found.select(*[(clean if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns])

@@ -49,7 +49,7 @@ def classify(pages: DataFrame) -> DataFrame:
 
     Of the pages with equal payloads of at least 100 bytes, the one with the
     smallest page_id is the response and the others revisit it. Repeated rows
-    with that page_id are responses too.
+    with that page_id, and pages without one, are responses too.
     """
     rows = pages.select(
         "page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")
@@ -77,18 +77,19 @@ def classify(pages: DataFrame) -> DataFrame:
 
 def _record(row: dict, date: str) -> bytes:
     """One WARC record; a revisit has no payload."""
+    name = lambda page: f"<urn:page:{'' if page is None else page}>"
     response = row["record_type"] == "response"
     block = HTTP_HEAD + row["payload"] if response else HTTP_HEAD
     head = {
         "WARC-Type": row["record_type"],
-        "WARC-Record-ID": f"<urn:page:{row['page_id']}>",
+        "WARC-Record-ID": name(row["page_id"]),
         "WARC-Date": date,
         "WARC-Target-URI": " ".join((row["url"] or "about:blank").split()),
         "WARC-Payload-Digest": f"sha256:{row['digest']}",
         "WARC-Payload-Length": str(row["payload_bytes"]),
     }
     if not response:
-        head["WARC-Refers-To"] = f"<urn:page:{row['refers_to']}>"
+        head["WARC-Refers-To"] = name(row["refers_to"])
         head["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
     head |= {"Content-Type": "application/http;msgtype=response", "Content-Length": str(len(block))}
     lines = "".join(f"{k}: {v}\r\n" for k, v in head.items())
@@ -96,11 +97,15 @@ def _record(row: dict, date: str) -> bytes:
 
 
 def train_dictionary(pages: DataFrame, date: str) -> bytes:
-    """A dictionary from at most ``SAMPLE_RECORDS`` records, chosen by hash; only their starts are used."""
-    order = F.xxhash64("page_id", "url")
+    """A dictionary from at most ``SAMPLE_RECORDS`` records, drawn at random; only their starts are used.
+
+    All tasks together send little more than these to the driver.
+    """
+    share = min(1.0, 1.2 * SAMPLE_RECORDS / max(1, pages.count()))
     rows = (
-        pages.select("page_id", "url", F.substring(F.coalesce("html", F.lit("")), 1, SAMPLE_CHARS).alias("html"))
-        .orderBy(order, "page_id")
+        pages.sample(share, seed=1)
+        .select("page_id", "url", F.substring(F.coalesce("html", F.lit("")), 1, SAMPLE_CHARS).alias("html"))
+        .orderBy(F.xxhash64("page_id", "url"), "page_id")
         .limit(SAMPLE_RECORDS)
         .collect()
     )
@@ -180,7 +185,8 @@ def read_archives(manifest: DataFrame) -> DataFrame:
         pack = lambda rows: pa.RecordBatch.from_arrays(
             [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names
         )
-        page = lambda name: int(name.removeprefix("<urn:page:").removesuffix(">")) if name else None
+        number = lambda name: (name or "").removeprefix("<urn:page:").removesuffix(">")
+        page = lambda name: int(number(name)) if number(name) else None
         for path in (p.as_py() for batch in batches for p in batch.column(0)):
             files, own = _storage(path)
             with files.open_input_stream(own) as source:
