@@ -5,6 +5,8 @@ out by dimension, and partial products are added up one group of dimensions at a
 time. After each group a candidate stays only while its partial product plus
 the largest product that the remaining dimensions allow (the product of the
 remaining norms) reaches the k-th best score already certain for that query.
+That score comes from a bounded set of candidates which every query meets first,
+so all blocks leave out what cannot be among the best.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CANDIDATES_PER_BLOCK = 2048
-QUERIES_PER_BLOCK = 1024
+QUERIES_PER_BLOCK = 8192
+FIRST_CANDIDATES = 4096
 LEAST_BLOCKS = 32
 DIMENSIONS_AT_ONCE = 16
 QUERIES_AT_ONCE = 64
@@ -39,13 +42,32 @@ def _matrix(rows: pa.Array) -> np.ndarray:
     return out
 
 
+def _equally_wide(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    width = max(a.shape[1], b.shape[1])
+    return tuple(np.pad(x, ((0, 0), (0, width - x.shape[1]))) for x in (a, b))
+
+
+def certain_scores(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Each query's k-th best score among these candidates; minus infinity with fewer than k."""
+    queries, vectors = _equally_wide(queries, vectors)
+    found = np.full(len(queries), -np.inf)
+    for at in range(0, len(queries) if len(ids) >= k else 0, QUERIES_AT_ONCE):
+        part = slice(at, at + QUERIES_AT_ONCE)
+        scores = queries[part] @ vectors.T
+        scores[query_ids[part, None] == ids[None, :]] = -np.inf
+        found[part] = np.partition(scores, len(ids) - k, axis=1)[:, -k]
+    return found
+
+
 def best_in_block(
-    queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
+    queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query ids, vector ids and scores of the k best candidates per query, ties to the smaller id."""
-    width = max(queries.shape[1], vectors.shape[1])
-    queries = np.pad(queries, ((0, 0), (0, width - queries.shape[1])))
-    vectors = np.pad(vectors, ((0, 0), (0, width - vectors.shape[1])))
+    """Query ids, vector ids and scores of the k best candidates per query that reach its ``least`` score.
+
+    Ties go to the smaller id.
+    """
+    queries, vectors = _equally_wide(queries, vectors)
+    width = queries.shape[1]
     order = np.argsort(-np.abs(queries).sum(0), kind="stable")  # the heaviest dimensions first
     queries, columns = queries[:, order], np.ascontiguousarray(vectors[:, order].T)
     parts = [slice(a, a + DIMENSIONS_AT_ONCE) for a in range(0, max(width, 1), DIMENSIONS_AT_ONCE)]
@@ -54,11 +76,7 @@ def best_in_block(
     found = []
     for at in range(0, len(queries), QUERIES_AT_ONCE):
         own, own_ids = queries[at : at + QUERIES_AT_ONCE], query_ids[at : at + QUERIES_AT_ONCE]
-        certain = np.full(len(own), -np.inf)
-        first = own @ columns[:, : 16 * k]
-        first[own_ids[:, None] == ids[None, : 16 * k]] = -np.inf
-        if first.shape[1] >= k:
-            certain = np.partition(first, first.shape[1] - k, axis=1)[:, -k]
+        certain = least[at : at + QUERIES_AT_ONCE]
         partial = own[:, parts[0]] @ columns[parts[0]]
         reach = partial + rest_q[0][at : at + len(own), None] * rest_c[0][None, :]
         q, c = np.nonzero((reach >= certain[:, None] - 0.5) & (own_ids[:, None] != ids[None, :]))
@@ -74,6 +92,18 @@ def best_in_block(
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0),) * 3
 
 
+def _with_certain_scores(queries: DataFrame, first: pa.Table, k: int) -> DataFrame:
+    """Add ``least``: the k-th best score among the ``first`` candidates."""
+    vectors, ids = _matrix(first["vector"].combine_chunks()), np.asarray(first["vec_id"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            least = certain_scores(_matrix(batch["vector"]), np.asarray(batch["vec_id"]), vectors, ids, k)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least)], [*batch.schema.names, "least"])
+
+    return queries.mapInArrow(run, "vec_id long, vector array<long>, least double")
+
+
 def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """The ``k`` candidates with the highest inner product for every query.
 
@@ -82,15 +112,24 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     its own id. Of a repeated query id one row (the least vector) asks; repeated
     candidates count each. Returns query_id, rank, vec_id and score.
     """
-    queries = queries.where("vec_id is not null and vector is not null").groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    candidates = candidates.where("vec_id is not null and vector is not null").select("vec_id", "vector")
-    n_blocks = max(LEAST_BLOCKS, candidates.count() // CANDIDATES_PER_BLOCK)
+    columns = F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")
+    queries, candidates = (x.where("vec_id is not null and vector is not null").select(*columns) for x in (queries, candidates))
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    n_candidates = candidates.count()
+    first = candidates.sample(min(1.0, FIRST_CANDIDATES / max(1, n_candidates)), seed=1).toArrow()
+    n_blocks = max(LEAST_BLOCKS, n_candidates // CANDIDATES_PER_BLOCK)
     n_query_blocks = -(-queries.count() // QUERIES_PER_BLOCK) or 1
     block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    asked = queries.select("*", F.lit(True).alias("asks"), block(n_query_blocks).alias("qb"), every(n_blocks).alias("cb"))
+    asked = _with_certain_scores(queries, first, k).select(
+        "*", F.lit(True).alias("asks"), block(n_query_blocks).alias("qb"), every(n_blocks).alias("cb")
+    )
     given = candidates.select(
-        "*", F.lit(False).alias("asks"), every(n_query_blocks).alias("qb"), block(n_blocks).alias("cb")
+        "*",
+        F.lit(None).cast("double").alias("least"),
+        F.lit(False).alias("asks"),
+        every(n_query_blocks).alias("qb"),
+        block(n_blocks).alias("cb"),
     )
 
     def run(table: pa.Table) -> pa.Table:
@@ -99,7 +138,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
         ids, rows = np.asarray(table["vec_id"]), table["vector"].combine_chunks()
         pick = lambda mask: (_matrix(rows.filter(pa.array(mask))), ids[mask])
         (q, q_ids), (c, c_ids) = pick(asks), pick(~asks)
-        found = best_in_block(q, q_ids, c, c_ids, k) if len(q) and len(c) else (np.zeros(0),) * 3
+        least = np.asarray(table["least"])[asks]
+        found = best_in_block(q, q_ids, least, c, c_ids, k) if len(q) and len(c) else (np.zeros(0),) * 3
         return pa.table([pa.array(x.astype("int64")) for x in found], ["query_id", "vec_id", "score"])
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
