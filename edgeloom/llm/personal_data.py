@@ -8,7 +8,7 @@ address spelt ``name (at) host (dot) org``. Boosted trees score those proposals
 by format and context, and a threshold per generator selects the redactions.
 
 The trees learn from the labelled sentences below, whose proposals the strict
-patterns miss, since only such proposals need a decision. Features are binned, so
+patterns miss, since only such proposals need a decision. Other sentences set the thresholds. Features are binned, so
 every possible combination is scored once, and a proposal is looked up by its own.
 
 Positions come from splitting a text at the matches: the gaps' and the matches'
@@ -94,6 +94,44 @@ no   filled 1000 @ 101.375 at noon
 no   It runs 8 @ 2.4 on this board.
 """
 
+# More made-up sentences of the same form. The trees never see them: they set the thresholds.
+CALIBRATION = """
+yes  Please phone 718 555 0143 once it arrives.
+yes  Mobil: 0152 555 0168
+yes  Ring (0161) 555-0125 and ask for Tom.
+yes  tel 305.555.0177
+yes  Appelez le 022 555 0139 le matin.
+yes  Contact the office, 617-555-0181, on weekdays.
+yes  Dr. Hale, (312) 555-0108, first floor
+yes  You can text 206 555 0152 as well.
+yes  "phone": "702-555-0119"
+yes  Peter 069 555 0147
+yes  Send it to mia.berg (at) example (dot) com today.
+yes  k.olsen[at]example[dot]net
+yes  Questions: help @ example.org
+yes  Reach tom_b (at) mail.example.com after lunch.
+yes  "office [at] example.co.uk"
+yes  ute-maria (at) example (dot) de
+no   The invoice 718 555 0143 was sent twice.
+no   Ticket (0161) 555-0125 is still open.
+no   Item 305.555.0177 is sold out.
+no   Order 617-555-0181 ships on Monday.
+no   Bestellung 069 555 0147 ist da.
+no   Commande 022 555 0139 en attente
+no   "ref": "702-555-0119"
+no   https://example.net/a/206-555-0152
+no   https://docs.example.com/page/415-555-0122/print
+no   see files/303-555-0166/index for the scans
+no   case no. 312 555 0108, second hearing
+no   model 152 555 0168 in grey
+no   Account 415 555 0190 was closed in June.
+no   We sold 30 @ 4.75 in an hour.
+no   bought 150 @ 20.10 and kept them
+no   The board runs 4 @ 3.2 under load.
+no   filled 75 @ 99.125 before the close
+no   10 @ 2.50 makes 25
+"""
+
 # What the number after such a word is: a way to reach someone, or a name for a thing.
 REACH_WORDS = (
     "tel|phone|fon|call|ring|mobile|mobil|cell|handy|fax|text|sms|contact|reach|ruf|anruf|appel|portable|llam|movil|móvil"
@@ -253,11 +291,15 @@ def fit(spark: SparkSession, precision: float = 0.9, trees: int = 5) -> SpanMode
     """Learn which proposals are personal data from the labelled sentences.
 
     A kind's threshold is the lowest score at which the proposals above it reach
-    ``precision``.
+    ``precision`` in the sentences kept for calibration.
     """
-    lines = [line.split(maxsplit=1) for line in LABELLED.strip().split("\n")]
-    sentences = spark.createDataFrame([(float(label == "yes"), text) for label, text in lines], "label double, text string")
-    found = _scan(sentences.coalesce(1), "text").select("label", F.explode("_proposed.cell").alias("cell")).collect()
+    lines = [
+        (learn, float(line.startswith("yes")), line.split(maxsplit=1)[1])
+        for learn, block in ((True, LABELLED), (False, CALIBRATION))
+        for line in block.strip().split("\n")
+    ]
+    sentences = spark.createDataFrame(lines, "learn boolean, label double, text string").coalesce(1)
+    found = _scan(sentences, "text").select("learn", "label", F.explode("_proposed.cell").alias("cell")).collect()
     names = [f"f_{x}" for x in FEATURES]
     assemble = VectorAssembler(inputCols=names, outputCol="features").transform
 
@@ -265,14 +307,15 @@ def fit(spark: SparkSession, precision: float = 0.9, trees: int = 5) -> SpanMode
         values = [(cell, *map(float, cell.split(",")), label) for cell, label in rows]
         return assemble(spark.createDataFrame(values, ["cell", *names, "label"]).coalesce(1))
 
-    known = table([(r["cell"], r["label"]) for r in found])
+    known = table([(r["cell"], r["label"]) for r in found if r["learn"]])
     model = GBTClassifier(maxIter=trees, maxDepth=3, seed=1, maxMemoryInMB=16).fit(known)
     scored = model.transform(table([(cell, 0.0) for cell in _every_cell()]))
     scored = scored.select("cell", vector_to_array("probability")[1].alias("score")).collect()
     scores = {r["cell"]: round(r["score"] * SCORE_DIGITS) / SCORE_DIGITS for r in scored}
     thresholds = {}
     for kind, mark in (("email", "1"), ("phone", "0")):
-        own = sorted(((scores[r["cell"]], r["label"]) for r in found if r["cell"].startswith(mark)), reverse=True)
+        kept = [r for r in found if not r["learn"] and r["cell"].startswith(mark)]
+        own = sorted(((scores[r["cell"]], r["label"]) for r in kept), reverse=True)
         thresholds[kind], yes = 2.0, 0.0
         for i, (score, label) in enumerate(own, 1):
             yes += label
