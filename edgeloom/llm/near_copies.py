@@ -17,6 +17,11 @@ a banded alignment of their words, and the verified links are joined to groups.
 From then on a group counts as one text: where a sketch still has several groups, each is
 compared through its best linked text with one of them, for at most ``TURNS`` turns
 and only while links appear. So a turn costs one comparison per group and sketch, whatever the number of copies.
+
+These steps join nearly all copies at little cost, but may miss a text that is near to one member of a group only.
+So at last every two texts that share a sketch and are still in different groups are compared, except those whose
+lengths or words differ too much for near copies. No pair inside a group is looked at again. The groups are
+therefore the same as if all texts with a common sketch had been compared.
 Equal texts are one text here, and get their group back at the end.
 """
 
@@ -40,6 +45,9 @@ MINIMA = 3
 SIMILARITY = 0.8
 TURNS = 4
 FREQUENT_WORD = 32
+MARKS = 8  # 64-bit numbers that mark which words a text has
+MARK_COLUMNS = [f"m{i}" for i in range(MARKS)]
+SIDE_ROWS = 1024
 
 
 def sketch(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -178,8 +186,15 @@ def _neighbours(entries: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _marks(words: np.ndarray) -> np.ndarray:
+    """A bit for each word, by its hash. Changing one word sets one bit at most, and clears one at most."""
+    bits = np.zeros(64 * MARKS, np.uint8)
+    bits[words % (64 * MARKS)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
 def _candidate_words(shared: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
-    """id and words of the texts that share a sketch with another."""
+    """id, words, their number and their marks (see ``_marks``) of the texts that share a sketch with another."""
     wanted = hash_filter(shared.select("id"), "id")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,11 +202,21 @@ def _candidate_words(shared: DataFrame, docs: DataFrame, key: str, text: str) ->
         for batch in batches:
             ids = np.asarray(batch.column(0))
             part = batch.filter(pa.array(passes(ids.view(np.uint64), wanted)))
-            found = [hasher.words(t.as_py()).astype("<u4").tobytes() for t in part.column(1)]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary())], ["id", "words"])
+            found = [hasher.words(t.as_py()).astype("<u4") for t in part.column(1)]
+            marks = np.array([_marks(words) for words in found], np.int64).reshape(-1, MARKS)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column(0),
+                    pa.array([words.tobytes() for words in found], pa.binary()),
+                    pa.array([len(words) for words in found], pa.int32()),
+                    *[pa.array(column) for column in marks.T],
+                ],
+                ["id", "words", "size", *MARK_COLUMNS],
+            )
 
     rows = docs.select(F.col(key).cast("long").alias("id"), text).where("id is not null")
-    return materialize(rows.mapInArrow(read, "id long, words binary"), "candidate-words")
+    kinds = ", ".join(f"{name} long" for name in MARK_COLUMNS)
+    return materialize(rows.mapInArrow(read, f"id long, words binary, size int, {kinds}"), "candidate-words")
 
 
 def _verified(pairs: DataFrame, words: DataFrame) -> DataFrame:
@@ -259,6 +284,36 @@ def _group_pairs(ranked: DataFrame, groups: DataFrame, compared: DataFrame, turn
     return out
 
 
+def _divided_pairs(shared: DataFrame, groups: DataFrame, words: DataFrame, compared: DataFrame) -> DataFrame:
+    """New pairs of texts under the same sketch that are in different groups and may be near copies.
+
+    The texts outside a sketch's largest group meet all of its texts, in parts of about ``SIDE_ROWS``. So a sketch with
+    one group of many copies costs no more than its rows.
+    """
+    placed = shared.select("key", "id").join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("g"))
+    placed = materialize(placed, "placed")
+    own = placed.groupBy("key", "g").agg(F.count("*").alias("own"))
+    sizes = own.groupBy("key").agg(
+        F.max_by("g", F.struct("own", "g")).alias("main"), (F.sum("own") - F.max("own")).alias("others")
+    )
+    parts = F.ceil(F.col("others") / SIDE_ROWS).cast("int").alias("parts")
+    divided = placed.join(sizes.where("others > 0").select("key", "main", parts), "key")
+    divided = materialize(divided.join(words.drop("words"), "id"), "divided-sketches")
+    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    x = divided.where("g != main").withColumn("part", part).alias("x")
+    y = divided.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("y")
+    most = F.floor(F.greatest("x.size", "y.size") * F.lit(1 - SIMILARITY) + F.lit(1e-9))
+    only = lambda a, b: sum(F.bit_count(F.col(f"{a}.{m}").bitwiseAND(F.bitwise_not(f"{b}.{m}"))) for m in MARK_COLUMNS)
+    may_be_near = (F.abs(F.col("x.size") - F.col("y.size")) <= most) & (only("x", "y") <= most) & (only("y", "x") <= most)
+    once = (F.col("y.g") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
+    same = (F.col("x.key") == F.col("y.key")) & (F.col("x.part") == F.col("y.part"))
+    met = x.join(y, same & (F.col("x.g") != F.col("y.g")) & once & may_be_near)
+    out = _new_pairs(met.select(F.col("x.id").alias("id"), F.struct(F.col("y.id").alias("id")).alias("first")), compared)
+    release(placed)
+    release(divided)
+    return out
+
+
 def _linked(texts: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
     """The groups (id, component) of the texts that have near copies."""
     shared = _shared_sketches(texts)
@@ -277,6 +332,12 @@ def _linked(texts: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame
         if groups is not None:
             release(groups)
         groups = _components(links)
+    more = _divided_pairs(shared, groups, words, compared)
+    found = _verified(more, words)
+    stages += [more, found]
+    if not found.isEmpty():
+        release(groups)
+        groups = _components(links.unionByName(found))
     for old in stages:
         release(old)
     return groups

@@ -1,6 +1,7 @@
 """Text operations on small tables against plain versions. All rows are made up for the tests."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -20,6 +21,7 @@ from edgeloom.llm import (
     sharding,
     toxicity,
     warc,
+    words,
 )
 
 DOCS = "doc_id long, text string"
@@ -292,6 +294,27 @@ def test_copies_that_only_resemble_their_original(spark):
     assert len(got) == 301 and {r["group"] for r in got} == {0}
 
 
+def test_groups_are_those_of_all_pairs_with_a_common_sketch(spark, monkeypatch):
+    rng, texts = random.Random(4), {0: prose(1, 120)}
+    for i in range(1, 90):  # each text is a changed piece of an earlier one
+        old, at, n = texts[rng.randrange(i)], rng.randrange(90), rng.randrange(10, 30)
+        texts[i] = old[:at] + prose(1000 + i, n) + old[at + n :]
+    hasher = words.WordHasher()
+    hashed = {i: hasher.words(" ".join(text)) for i, text in texts.items()}
+    keys = {i: set(near_copies.sketch(own)[0].tolist()) for i, own in hashed.items()}
+    group = {i: i for i in texts}
+    for i, j in itertools.combinations(texts, 2):
+        if keys[i] & keys[j] and near_copies.are_near(hashed[i], hashed[j]):
+            first, last = sorted((group[i], group[j]))
+            group = {k: first if g == last else g for k, g in group.items()}
+    assert 2 < len(set(group.values())) < 80
+    # The first, cheap comparisons only save work: without most of them the groups stay the same.
+    monkeypatch.setattr(near_copies, "TURNS", 0)
+    monkeypatch.setattr(near_copies, "_neighbours", lambda entries: entries.selectExpr("id AS a", "id AS b").where("false"))
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in texts.items()], DOCS)
+    assert {r["doc_id"]: r["group"] for r in near_copies.group_copies(docs).collect()} == group
+
+
 def test_alignment_of_very_long_texts_stays_in_memory():
     words = np.random.default_rng(1).permutation(200_000).astype("<u4")
     other = words.copy()
