@@ -93,6 +93,17 @@ def test_counts_match_brute_force(spark):
     assert sum(per_vertex.values()) == 3 * total
 
 
+def test_links_with_their_lists_are_not_sorted(spark, monkeypatch):
+    monkeypatch.setattr(t, "BROADCAST_LINKS", 0)
+    pairs = random_graph(6)
+    triangles, _ = t.triangle_stages(t.simple_pairs(plain(spark, pairs)))
+    rows, plan = rows_and_plan_with_tiny_partitions(triangles)
+    adj, sup = brute_support(pairs)
+    assert len(rows) == len({frozenset(r) for r in rows}) == sum(sup.values()) // 3
+    assert all(r.v in adj[r.u] and r.w in adj[r.u] & adj[r.v] for r in rows)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan.split("Initial Plan")[0]
+
+
 def test_k_truss_matches_brute_force(spark):
     pairs = random_graph(2, n=30, p=0.45)
     expected = brute_truss(pairs, 5)
