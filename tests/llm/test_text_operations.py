@@ -10,6 +10,7 @@ import tracemalloc
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from edgeloom.llm import (
     benchmark_overlap,
     language,
@@ -315,6 +316,17 @@ def test_groups_are_those_of_all_pairs_with_a_common_sketch(spark, monkeypatch):
     assert {r["doc_id"]: r["group"] for r in near_copies.group_copies(docs).collect()} == group
 
 
+def test_one_text_stays_of_a_chain_of_copies(spark, monkeypatch):
+    chain = [prose(1, 120)]  # each text is near to the one before and after it only
+    for i in range(5):
+        chain.append(chain[-1][: 20 * i] + prose(2 + i, 20) + chain[-1][20 * i + 20 :])
+    monkeypatch.setattr(near_copies, "TURNS", 0)
+    monkeypatch.setattr(near_copies, "_star_pairs", lambda ranked, compared: compared.where("false"))
+    monkeypatch.setattr(near_copies, "_neighbours", lambda entries: entries.selectExpr("id AS a", "id AS b").where("false"))
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate([*chain, prose(99, 120)])], DOCS)
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_one_copy(spark, docs, "").collect()) == [0, 6]
+
+
 def test_alignment_of_very_long_texts_stays_in_memory():
     words = np.random.default_rng(1).permutation(200_000).astype("<u4")
     other = words.copy()
