@@ -11,17 +11,13 @@ two further hashes that near copies tend to share, and each is compared with the
 next. The sorting spreads a sketch that very many texts have over many tasks. An
 original whose many copies resemble it, but not each other, gets a link to every
 neighbour, and shares sketches with more texts than any copy. So each text is then compared with the
-best linked, most widely shared text of its most frequent sketch. The compared pairs are verified by
+best linked, most widely shared texts of its ``TURNS`` most frequent sketches. The compared pairs are verified by
 a banded alignment of their words, and the verified links are joined to groups.
 
-From then on a group counts as one text: where a sketch still has several groups, each is
-compared through its best linked text with one of them, for at most ``TURNS`` turns
-and only while links appear. So a turn costs one comparison per group and sketch, whatever the number of copies.
-
-These steps join nearly all copies at little cost, but may miss a text that is near to one member of a group only.
-So at last every two texts that share a sketch and are still in different groups are compared, except those whose
-lengths or words differ too much for near copies. No pair inside a group is looked at again. The groups are
-therefore the same as if all texts with a common sketch had been compared.
+These steps join nearly all copies at little cost, but may miss some links. So at last every two texts that share a
+sketch and are still in different groups are compared, in blocks of bounded size. A block never lists its pairs: it skips
+texts that have come into one group, and aligns only texts whose words, order aside, differ little enough. The groups
+are therefore the same as if all texts with a common sketch had been compared.
 Equal texts are one text here, and get their group back at the end.
 """
 
@@ -29,9 +25,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,11 +41,11 @@ SHINGLE_WORDS = 5
 SKETCHES = 16
 MINIMA = 3
 SIMILARITY = 0.8
-TURNS = 4
+TURNS = 4  # frequent sketches through which each text meets a widely shared one
 FREQUENT_WORD = 32
-MARKS = 8  # 64-bit numbers that mark which words a text has
-MARK_COLUMNS = [f"m{i}" for i in range(MARKS)]
-SIDE_ROWS = 1024
+COUNTERS = 4096  # of a text's words, by their hash
+SIDE_ROWS = 512  # texts on each side of a block, about
+SIDE_WORDS = 1 << 22
 
 
 def sketch(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,9 +114,14 @@ def edit_distance(a: np.ndarray, b: np.ndarray, most: int) -> int:
     return min(distance, most + 1)
 
 
+def _most_changes(size: int | np.ndarray) -> int | np.ndarray:
+    """How many words two near copies may differ in, if the longer one has ``size``."""
+    return np.floor((1 - SIMILARITY) * size + 1e-9).astype(int)
+
+
 def are_near(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether at most a fifth of the longer text's words has to change."""
-    most = int((1 - SIMILARITY) * max(len(a), len(b)) + 1e-9)
+    most = int(_most_changes(np.int64(max(len(a), len(b)))))
     return edit_distance(a, b, most) <= most
 
 
@@ -186,15 +189,8 @@ def _neighbours(entries: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _marks(words: np.ndarray) -> np.ndarray:
-    """A bit for each word, by its hash. Changing one word sets one bit at most, and clears one at most."""
-    bits = np.zeros(64 * MARKS, np.uint8)
-    bits[words % (64 * MARKS)] = 1
-    return np.packbits(bits).view(np.int64)
-
-
 def _candidate_words(shared: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
-    """id, words, their number and their marks (see ``_marks``) of the texts that share a sketch with another."""
+    """id, words and their number of the texts that share a sketch with another."""
     wanted = hash_filter(shared.select("id"), "id")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,20 +199,12 @@ def _candidate_words(shared: DataFrame, docs: DataFrame, key: str, text: str) ->
             ids = np.asarray(batch.column(0))
             part = batch.filter(pa.array(passes(ids.view(np.uint64), wanted)))
             found = [hasher.words(t.as_py()).astype("<u4") for t in part.column(1)]
-            marks = np.array([_marks(words) for words in found], np.int64).reshape(-1, MARKS)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part.column(0),
-                    pa.array([words.tobytes() for words in found], pa.binary()),
-                    pa.array([len(words) for words in found], pa.int32()),
-                    *[pa.array(column) for column in marks.T],
-                ],
-                ["id", "words", "size", *MARK_COLUMNS],
-            )
+            sizes = pa.array([len(words) for words in found], pa.int32())
+            words = pa.array([words.tobytes() for words in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column(0), words, sizes], ["id", "words", "size"])
 
     rows = docs.select(F.col(key).cast("long").alias("id"), text).where("id is not null")
-    kinds = ", ".join(f"{name} long" for name in MARK_COLUMNS)
-    return materialize(rows.mapInArrow(read, f"id long, words binary, size int, {kinds}"), "candidate-words")
+    return materialize(rows.mapInArrow(read, "id long, words binary, size int"), "candidate-words")
 
 
 def _verified(pairs: DataFrame, words: DataFrame) -> DataFrame:
@@ -266,52 +254,115 @@ def _new_pairs(rows: DataFrame, compared: DataFrame) -> DataFrame:
 
 
 def _star_pairs(ranked: DataFrame, compared: DataFrame) -> DataFrame:
-    """New pairs of each text and the best text of its most frequent sketch."""
+    """New pairs of each text and the best texts of its ``TURNS`` most frequent sketches. ``_divided_links`` compares the rest."""
     firsts = materialize(ranked.groupBy("key").agg(_best("id").alias("first")), "best-texts")
-    own = ranked.groupBy("id").agg(F.max_by("key", F.struct("n", "key")).alias("key"))
+    frequent = F.slice(F.sort_array(F.collect_list(F.struct("n", "key")), asc=False), 1, TURNS)
+    own = ranked.groupBy("id").agg(frequent.alias("own")).select("id", F.inline("own")).select("id", "key")
     return _new_pairs(own.join(firsts, "key"), compared)
 
 
-def _group_pairs(ranked: DataFrame, groups: DataFrame, compared: DataFrame, turn: int) -> DataFrame:
-    """New pairs of groups under the same sketch: one group, another each turn, with the others, each through its best text."""
-    placed = ranked.join(groups, "id", "left").withColumn("g", F.coalesce("component", "id"))
-    units = placed.groupBy("key", "g").agg(_best("id", "links", "wide").alias("r")).select("key", "g", "r.*")
-    units = materialize(units, "units")
-    order = F.struct("links", "wide", "id") if not turn else F.struct(F.xxhash64("g", F.lit(turn)), "id")
-    firsts = units.groupBy("key").agg(F.max_by(F.struct("id", "g"), order).alias("first"), F.count("*").alias("n")).where("n > 1")
-    out = _new_pairs(units.join(materialize(firsts, "first-units"), "key").where("g != first.g"), compared)
-    release(units)
-    return out
+def _word_counts(texts: list[np.ndarray]) -> np.ndarray:
+    """A column for each text: how many of its words fall on each of ``COUNTERS`` hashes, 255 at most."""
+    counts = np.zeros((COUNTERS, len(texts)), np.uint8)
+    for i, words in enumerate(texts):
+        counts[:, i] = np.minimum(np.bincount(words % COUNTERS, minlength=COUNTERS), 255)
+    return counts
 
 
-def _divided_pairs(shared: DataFrame, groups: DataFrame, words: DataFrame, compared: DataFrame) -> DataFrame:
-    """New pairs of texts under the same sketch that are in different groups and may be near copies.
+@dataclass
+class Side:
+    """One side of a block of texts with a common sketch. ``lower`` holds the smaller ones of each text's other sketches.
 
-    The texts outside a sketch's largest group meet all of its texts, in parts of about ``SIDE_ROWS``. So a sketch with
-    one group of many copies costs no more than its rows.
+    ``outside`` tells which texts are not in the sketch's largest group. All rows of a block are outside it.
+    """
+
+    ids: np.ndarray
+    groups: np.ndarray
+    outside: np.ndarray
+    lower: list[list[int]]
+    texts: list[np.ndarray]
+
+
+def links_between(rows: Side, columns: Side) -> list[tuple[int, int]]:
+    """Links that join all groups with near copies between ``rows`` and ``columns``, but for pairs that share a smaller sketch.
+
+    Changing a word lowers one counter by one at most, and raises one at most. Texts whose counters
+    differ by more are no near copies. The likeliest partners come first, and a text that has joined a group meets no more of it.
+    """
+    names, places = np.unique(np.concatenate([rows.groups, columns.groups]), return_inverse=True)
+    own, theirs = places[: len(rows.ids)], places[len(rows.ids) :]
+    now = np.arange(len(names))  # the group that each has become part of
+    sizes = np.array([len(words) for words in columns.texts])
+    counts = _word_counts(columns.texts)
+    totals = counts.sum(axis=0, dtype=np.int64)
+    having: dict[int, list[int]] = {}
+    for j, lower in enumerate(columns.lower):
+        for key in lower:
+            having.setdefault(key, []).append(j)
+    links = []
+    for i, words in enumerate(rows.texts):
+        most = _most_changes(np.maximum(sizes, len(words)))
+        once = ~columns.outside | (columns.ids > rows.ids[i])  # two texts outside meet in both orders
+        open_ = (now[theirs] != now[own[i]]) & (np.abs(sizes - len(words)) <= most) & once
+        for key in rows.lower[i]:
+            open_[having.get(key, [])] = False
+        left = np.flatnonzero(open_)
+        mine = _word_counts([words])
+        used = np.flatnonzero(mine)
+        lost = (mine[used] - np.minimum(mine[used], counts[np.ix_(used, left)])).sum(axis=0, dtype=np.int64)
+        changes = np.maximum(lost, lost + totals[left] - mine.sum(dtype=np.int64))
+        order = np.argsort(changes, kind="stable")
+        for j in left[order[(changes <= most[left])[order]]]:
+            if now[theirs[j]] != now[own[i]] and are_near(words, columns.texts[j]):
+                links.append((int(rows.ids[i]), int(columns.ids[j])))
+                now[now == now[theirs[j]]] = now[own[i]]
+    return links
+
+
+def _divided_links(shared: DataFrame, groups: DataFrame, words: DataFrame) -> DataFrame:
+    """Links between groups: near copies under the same sketch that are not in one group yet.
+
+    The texts outside a sketch's largest group meet all of its texts. Both sides are dealt to parts, and each two parts make a
+    block. So a sketch with one group of many copies costs no more than its rows.
     """
     placed = shared.select("key", "id").join(groups, "id", "left").select("key", "id", F.coalesce("component", "id").alias("g"))
-    placed = materialize(placed, "placed")
-    own = placed.groupBy("key", "g").agg(F.count("*").alias("own"))
+    placed = materialize(placed.join(words.select("id", "size"), "id"), "placed")
+    own = placed.groupBy("key", "g").agg(F.count("*").alias("own"), F.sum("size").alias("words"))
+    largest = F.max(F.struct("own", "g", "words"))
+    parts = lambda texts, size: F.ceil(F.greatest(texts / SIDE_ROWS, size / SIDE_WORDS)).cast("int")
     sizes = own.groupBy("key").agg(
-        F.max_by("g", F.struct("own", "g")).alias("main"), (F.sum("own") - F.max("own")).alias("others")
+        largest["g"].alias("main"),
+        parts(F.sum("own") - largest["own"], F.sum("words") - largest["words"]).alias("rows"),
+        parts(F.sum("own"), F.sum("words")).alias("columns"),
     )
-    parts = F.ceil(F.col("others") / SIDE_ROWS).cast("int").alias("parts")
-    divided = placed.join(sizes.where("others > 0").select("key", "main", parts), "key")
-    divided = materialize(divided.join(words.drop("words"), "id"), "divided-sketches")
-    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    x = divided.where("g != main").withColumn("part", part).alias("x")
-    y = divided.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("y")
-    most = F.floor(F.greatest("x.size", "y.size") * F.lit(1 - SIMILARITY) + F.lit(1e-9))
-    only = lambda a, b: sum(F.bit_count(F.col(f"{a}.{m}").bitwiseAND(F.bitwise_not(f"{b}.{m}"))) for m in MARK_COLUMNS)
-    may_be_near = (F.abs(F.col("x.size") - F.col("y.size")) <= most) & (only("x", "y") <= most) & (only("y", "x") <= most)
-    once = (F.col("y.g") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
-    same = (F.col("x.key") == F.col("y.key")) & (F.col("x.part") == F.col("y.part"))
-    met = x.join(y, same & (F.col("x.g") != F.col("y.g")) & once & may_be_near)
-    out = _new_pairs(met.select(F.col("x.id").alias("id"), F.struct(F.col("y.id").alias("id")).alias("first")), compared)
+    divided = placed.drop("size").join(sizes.where("rows > 0"), "key")
+    divided = materialize(divided.withColumn("outside", F.col("g") != F.col("main")).distinct(), "divided-sketches")
+    dealt = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    sketches = shared.groupBy("id").agg(F.collect_set("key").alias("keys"))
+    contents = materialize(words.select("id", "words").join(sketches, "id"), "contents")
+    rows = divided.where("outside").select("key", dealt("rows").alias("r"), every("columns").alias("c"), "id", "g", "outside", F.lit(True).alias("row"))
+    columns = divided.select("key", every("rows").alias("r"), dealt("columns").alias("c"), "id", "g", "outside", F.lit(False).alias("row"))
+
+    def compare(block: pa.Table) -> pa.Table:
+        def side(part: pa.Table) -> Side:
+            texts = [np.frombuffer(x.as_py(), "<u4") for x in part["words"]]
+            flat = [np.asarray(part[name]) for name in ("id", "g", "outside")]
+            return Side(*flat, part["lower"].to_pylist(), texts)
+
+        links = links_between(side(block.filter(block["row"])), side(block.filter(pc.invert(block["row"]))))
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": pa.array(a), "b": pa.array(b)})
+
+    tasks = int(shared.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes, but much work
+    lower = F.filter("keys", lambda x: x < F.col("key")).alias("lower")
+    blocks = rows.unionByName(columns).join(contents, "id").select("key", "r", "c", "row", "id", "g", "outside", lower, "words")
+    blocks = blocks.repartition(tasks, "key", "r", "c").groupBy("key", "r", "c")
+    links = materialize(blocks.applyInArrow(compare, "a long, b long"), "links-between-groups")
+    release(contents)
     release(placed)
     release(divided)
-    return out
+    return links
 
 
 def _linked(texts: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -319,26 +370,17 @@ def _linked(texts: DataFrame, docs: DataFrame, key: str, text: str) -> DataFrame
     shared = _shared_sketches(texts)
     compared = materialize(_neighbours(shared.join(texts.select("id", "s1", "s2"), "id")), "pairs")
     words = _candidate_words(shared, docs, key, text)
-    links = _verified(compared, words)
-    stages, groups = [shared, compared, words, links], None
-    for turn in range(TURNS + 1):
-        ranked = _with_links(shared, links)
-        more = _group_pairs(ranked, groups, compared, turn - 1) if turn else _star_pairs(ranked, compared)
-        found = _verified(more, words)
-        stages += [ranked, more, found]
-        if turn and found.isEmpty():
-            break
-        links, compared = links.unionByName(found), compared.unionByName(more)
-        if groups is not None:
-            release(groups)
-        groups = _components(links)
-    more = _divided_pairs(shared, groups, words, compared)
-    found = _verified(more, words)
-    stages += [more, found]
+    near = _verified(compared, words)
+    ranked = _with_links(shared, near)
+    more = _star_pairs(ranked, compared)
+    starred = _verified(more, words)
+    links = near.unionByName(starred)
+    groups = _components(links)
+    found = _divided_links(shared, groups, words)
     if not found.isEmpty():
         release(groups)
         groups = _components(links.unionByName(found))
-    for old in stages:
+    for old in (shared, compared, words, near, ranked, more, starred, found):
         release(old)
     return groups
 

@@ -316,6 +316,18 @@ def test_groups_are_those_of_all_pairs_with_a_common_sketch(spark, monkeypatch):
     assert {r["doc_id"]: r["group"] for r in near_copies.group_copies(docs).collect()} == group
 
 
+def test_different_texts_with_a_common_passage_are_not_listed_in_pairs(spark, monkeypatch):
+    original, passage, rng = prose(1, 90), prose(2, 180), random.Random(3)
+    texts = {i: original[: (at := rng.randrange(80))] + prose(100 + i, 10) + original[at + 10 :] + passage for i in range(40)}
+    texts |= {i: passage + rng.sample(original, 90) for i in range(40, 100)}
+    seen, verified = [], near_copies._verified
+    monkeypatch.setattr(near_copies, "_verified", lambda pairs, words: seen.append(pairs.count()) or verified(pairs, words))
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in texts.items()], DOCS)
+    got = {r["doc_id"]: r["group"] for r in near_copies.group_copies(docs).collect()}
+    assert got == {i: 0 if i < 40 else i for i in texts}
+    assert sum(seen) <= (near_copies.SKETCHES + near_copies.TURNS) * len(texts)  # there are 4,950 pairs
+
+
 def test_one_text_stays_of_a_chain_of_copies(spark, monkeypatch):
     chain = [prose(1, 120)]  # each text is near to the one before and after it only
     for i in range(5):
