@@ -44,7 +44,8 @@ def oriented_links(pairs: DataFrame, max_heavy: int = DEFAULT_MAX_KEYS) -> DataF
 
 
 def _orient(pairs: DataFrame, deg: DataFrame, heavy: DataFrame) -> DataFrame:
-    """``u, v, d_v``: each link from its lower to its upper end, with the upper end's degree."""
+    """``u, v, d_v``, and ``m`` if given: each link from its lower to its upper end, with the upper end's degree."""
+    others = [c for c in pairs.columns if c == "m"]
     p = split_join(
         pairs,
         deg.select(F.col("id").alias("src"), F.col("degree").alias("d_src")),
@@ -64,6 +65,7 @@ def _orient(pairs: DataFrame, deg: DataFrame, heavy: DataFrame) -> DataFrame:
         F.when(src_first, F.col("src")).otherwise(F.col("dst")).alias("u"),
         F.when(src_first, F.col("dst")).otherwise(F.col("src")).alias("v"),
         F.greatest("d_src", "d_dst").alias("d_v"),
+        *others,
     )
 
 
@@ -72,9 +74,14 @@ def enumerate_triangles(pairs: DataFrame, max_heavy: int = DEFAULT_MAX_KEYS) ->
     return triangle_stages(pairs, max_heavy)[0]
 
 
-def triangle_stages(pairs: DataFrame, max_heavy: int = DEFAULT_MAX_KEYS) -> tuple[DataFrame, list[DataFrame]]:
+def triangle_stages(
+    pairs: DataFrame, max_heavy: int = DEFAULT_MAX_KEYS, with_rows: bool = False
+) -> tuple[DataFrame, list[DataFrame]]:
     """Every triangle of the simple links ``pairs`` once, as ``u, v, w``.
 
+    ``with_rows`` adds how many rows each of its links stands for (column ``m`` of ``pairs``), as ``m_uv, m_uw, m_vw``.
+    The out-lists then come with the counts above 1.
+
     Returns the triangles and the materialized stages they read, which the
     caller may ``release`` once it has materialized what it needs.
 
@@ -95,19 +102,25 @@ def triangle_stages(pairs: DataFrame, max_heavy: int = DEFAULT_MAX_KEYS) -> tupl
     heavy = materialize(heavy_keys(deg, "id", "degree", max_heavy), "heavy")
     oriented, size = materialize_observing(_orient(pairs, deg, heavy), {"links": F.count("*")}, "oriented")
     ordered = F.sort_array(F.collect_list(F.struct("d_v", "v"))).getField("v")
-    out = oriented.groupBy("u").agg(ordered.alias("out_u"))
+    again = [F.map_from_entries(F.collect_list(F.when(F.col("m") > 1, F.struct("v", "m")))).alias("again_u")] if with_rows else []
+    linked = oriented.where("u is not null")  # a join asks for this on one side only; said here, both sides share a shuffle
+    out = linked.groupBy("u").agg(ordered.alias("out_u"), *again)
+    again_u, again_v = (["again_u"], [F.col("again_u").alias("again_v")]) if with_rows else ([], [])
     later = F.slice("out_u", F.col("at") + 2, F.size("out_u"))
-    wedges = out.select("u", "out_u", F.posexplode("out_u").alias("at", "v")).where("at + 1 < size(out_u)")
-    lists = out.select(F.col("u").alias("v"), F.col("out_u").alias("out_v"))
+    wedges = out.select("u", "out_u", *again_u, F.posexplode("out_u").alias("at", "v")).where("at + 1 < size(out_u)")
+    lists = out.select(F.col("u").alias("v"), F.col("out_u").alias("out_v"), *again_v)
     joined = split_join(
-        wedges.select("u", "v", later.alias("later")),
+        wedges.select("u", "v", later.alias("later"), *again_u),
         lists.hint("shuffle_hash") if size["links"] > BROADCAST_LINKS else lists,
         "v",
         heavy.select(F.col("id").alias("v")),
     )
     triangles = joined.select(
-        "u", "v", F.explode(F.array_intersect("later", "out_v")).alias("w")
+        "u", "v", F.explode(F.array_intersect("later", "out_v")).alias("w"), *again_u, *(["again_v"] if with_rows else [])
     )
+    if with_rows:
+        rows = lambda end, other: F.coalesce(F.try_element_at(f"again_{end}", F.col(other)), F.lit(1)).cast("int").alias(f"m_{end}{other}")
+        triangles = triangles.select("u", "v", "w", rows("u", "v"), rows("u", "w"), rows("v", "w"))
     return triangles, [heavy, oriented]
 
 
@@ -201,6 +214,14 @@ def common_neighbors(edges: DataFrame) -> DataFrame:
     return _keep(result, [*stages, pairs], "common")
 
 
+def counted_pairs(edges: DataFrame) -> DataFrame:
+    """Each link once as ``src < dst``: its number of rows ``m``, and whether rows go ``forth`` (as ``src, dst``) and ``back``."""
+    forth = F.col("src") < F.col("dst")
+    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    rows = edges.where("src != dst").select(*ends, forth.alias("forth")).groupBy("src", "dst")
+    return rows.agg(F.count("*").cast("int").alias("m"), F.bool_or("forth").alias("forth"), F.bool_or(~F.col("forth")).alias("back"))
+
+
 def common_neighbors_bag(edges: DataFrame) -> DataFrame:
     """Common neighbours with the multiplicities of the raw adjacency bag.
 
@@ -212,62 +233,52 @@ def common_neighbors_bag(edges: DataFrame) -> DataFrame:
     Built without copying adjacency lists onto edges: for ``s != d`` the
     elements are the simple common neighbours ``w`` (from triangle
     enumeration), plus ``s`` itself when ``s`` has a loop and ``d`` when ``d``
-    has one; each repeats as often as it occurs in bag(s).
+    has one; each repeats as often as it occurs in bag(s). The triangles carry how
+    often their links occur, and both orientations of a link are built from one list.
     """
-    sym = edges.select("src", "dst").select(
-        F.inline(
-            F.array(
-                F.struct(F.col("src").alias("s"), F.col("dst").alias("w")),
-                F.struct(F.col("dst").alias("s"), F.col("src").alias("w")),
-            )
+    pairs = materialize(counted_pairs(edges), "links")
+    loops = edges.where("src = dst").groupBy(F.col("src").alias("v")).agg((2 * F.count("*")).cast("int").alias("loop_m"))
+    loops = materialize(loops, "loops")
+    triangles, stages = triangle_stages(pairs, with_rows=True)
+
+    # A link's common element w, and how often it occurs in the bags of src and dst.
+    def item(x: str, y: str, z: str, m_x: str, m_y: str):
+        in_order = F.col(x) < F.col(y)
+        low, high = F.when(in_order, F.col(m_x)).otherwise(F.col(m_y)), F.when(in_order, F.col(m_y)).otherwise(F.col(m_x))
+        return F.struct(
+            F.least(x, y).alias("src"), F.greatest(x, y).alias("dst"), F.col(z).alias("w"), low.alias("m_src"), high.alias("m_dst")
         )
-    )
-    mult = sym.groupBy("s", "w").agg(F.count(F.lit(1)).alias("m"))
-    rows = edges.select("src", "dst").distinct()
 
-    pairs = materialize(simple_pairs(edges), "links")
-    triangles, stages = triangle_stages(pairs)
-    thirds = _triangle_links(triangles, with_third=True)
-    # Both orientations of every link, each with its triangle thirds.
-    oriented_thirds = thirds.select(
+    thirds = triangles.select(
         F.inline(
             F.array(
-                F.struct(F.col("src").alias("s"), F.col("dst").alias("d"), F.col("third").alias("w")),
-                F.struct(F.col("dst").alias("s"), F.col("src").alias("d"), F.col("third").alias("w")),
+                item("u", "v", "w", "m_uw", "m_vw"), item("u", "w", "v", "m_uv", "m_vw"), item("v", "w", "u", "m_uv", "m_uw")
             )
         )
     )
-    loops = mult.where(F.col("s") == F.col("w")).select(F.col("s").alias("v"), F.col("m").alias("loop_m"))
-    non_loop = rows.where(F.col("src") != F.col("dst")).select(
-        F.col("src").alias("s"), F.col("dst").alias("d")
-    )
-    # s itself, when s has a loop: it occurs loop_m times in bag(s).
-    self_items = non_loop.join(loops.withColumnRenamed("v", "s"), "s").select(
-        "s", "d", F.col("s").alias("w"), F.col("loop_m").alias("m")
+    looped = lambda end: pairs.join(loops.withColumnRenamed("v", end), end)
+    src_items = looped("src").select("src", "dst", F.col("src").alias("w"), F.col("loop_m").alias("m_src"), F.col("m").alias("m_dst"))
+    dst_items = looped("dst").select("src", "dst", F.col("dst").alias("w"), F.col("m").alias("m_src"), F.col("loop_m").alias("m_dst"))
+    items = thirds.unionByName(src_items).unionByName(dst_items)
+    per_pair = items.groupBy("src", "dst").agg(F.sort_array(F.collect_list(F.struct("w", "m_src", "m_dst"))).alias("items"))
+
+    def bag(count: str):
+        repeated = F.flatten(F.transform("items", lambda x: F.array_repeat(x["w"], x[count])))
+        return F.coalesce(repeated, F.array().cast("array<bigint>"))
+
+    row = lambda a, b, there, count: F.when(
+        F.col(there), F.struct(F.col(a).alias("src"), F.col(b).alias("dst"), bag(count).alias("common"))
     )
-    # d, when d has a loop: it occurs mult(s, d) times in bag(s).
-    other_items = (
-        non_loop.join(loops.select(F.col("v").alias("d")), "d")
-        .join(mult.withColumnRenamed("w", "d"), ["s", "d"])
-        .select("s", "d", F.col("d").alias("w"), "m")
-    )
-    third_items = oriented_thirds.join(mult, ["s", "w"]).select("s", "d", "w", "m")
-    items = third_items.unionByName(self_items).unionByName(other_items)
-    per_row = items.groupBy("s", "d").agg(
-        F.sort_array(F.flatten(F.collect_list(F.array_repeat("w", F.col("m").cast("int"))))).alias(
-            "common"
-        )
-    )
-    pair_rows = non_loop.join(per_row, ["s", "d"], "left").select(
-        F.col("s").alias("src"),
-        F.col("d").alias("dst"),
-        F.coalesce("common", F.array().cast("array<bigint>")).alias("common"),
+    both = F.array_compact(F.array(row("src", "dst", "forth", "m_src"), row("dst", "src", "back", "m_dst")))
+    pair_rows = pairs.join(per_pair, ["src", "dst"], "left").select(F.inline(both))
+
+    other = lambda a, b: looped(a).select(F.col(a).alias("v"), F.col(b).alias("w"), "m")
+    own = loops.select("v", F.col("v").alias("w"), F.col("loop_m").alias("m"))
+    bags = other("src", "dst").unionByName(other("dst", "src")).unionByName(own).groupBy("v").agg(
+        F.sort_array(F.flatten(F.collect_list(F.array_repeat("w", F.col("m"))))).alias("common")
     )
-    bags = neighbors(edges, simple=False)
-    loop_rows = rows.where(F.col("src") == F.col("dst")).join(
-        bags.select(F.col("id").alias("src"), F.col("neighbors").alias("common")), "src"
-    ).select("src", "dst", "common")
-    return _keep(pair_rows.unionByName(loop_rows), [*stages, pairs], "common-bag")
+    loop_rows = bags.select(F.col("v").alias("src"), F.col("v").alias("dst"), "common")
+    return _keep(pair_rows.unionByName(loop_rows), [*stages, pairs, loops], "common-bag")
 
 
 def edge_neighborhoods(edges: DataFrame) -> DataFrame:

@@ -82,6 +82,22 @@ def random_graph(seed, n=40, p=0.3, hubs=2):
     return pairs
 
 
+def test_bags_match_brute_force_and_triangles_know_their_row_counts(spark):
+    pairs = random_graph(8)
+    bags = {}
+    for a, b in pairs:
+        bags.setdefault(a, []).append(b)
+        bags.setdefault(b, []).append(a)
+    rows = plain(spark, pairs)
+    found = t.common_neighbors_bag(rows)
+    got = [(r.src, r.dst, r.common) for r in found.collect()]
+    assert sorted(got) == sorted((a, b, sorted(w for w in bags[a] if w in bags[b])) for a, b in set(pairs))
+    triangles, _ = t.triangle_stages(t.counted_pairs(rows), with_rows=True)
+    count = lambda a, b: pairs.count((a, b)) + pairs.count((b, a))
+    for r in triangles.collect():
+        assert (r.m_uv, r.m_uw, r.m_vw) == (count(r.u, r.v), count(r.u, r.w), count(r.v, r.w))
+
+
 def test_counts_match_brute_force(spark):
     pairs = random_graph(1)
     adj, sup = brute_support(pairs)
